@@ -226,20 +226,24 @@ def split_intervals(topology: DataFrame, cuts: DataFrame, stamped_at: datetime |
     )
     applied = iv.join(requests, cond).select("i.*", "c.cut_timestamp", "c.cut_region")
     per_interval = Window.partitionBy(*INTERVAL_KEY).orderBy("cut_timestamp")
+    ordered = applied.withColumns(
+        {
+            "next_cut": F.lead("cut_timestamp").over(per_interval),
+            "cut_rank": F.row_number().over(per_interval),
+        }
+    )
 
     def piece(s: Column, e: Column, r: Column) -> Column:
         return F.struct(s.alias("s"), e.alias("e"), r.alias("r"))
 
     later = piece(
         F.col("cut_timestamp"),
-        F.coalesce(F.lead("cut_timestamp").over(per_interval), F.col("ending_timestamp")),
+        F.coalesce(F.col("next_cut"), F.col("ending_timestamp")),
         F.col("cut_region"),
     )
     first = piece(F.col("starting_timestamp"), F.col("cut_timestamp"), F.col("region"))
-    pieces = F.when(F.row_number().over(per_interval) == 1, F.array(first, later)).otherwise(
-        F.array(later)
-    )
-    cut = applied.select("meter_id", F.explode(pieces).alias("p")).select(
+    pieces = F.when(F.col("cut_rank") == 1, F.array(first, later)).otherwise(F.array(later))
+    cut = ordered.select("meter_id", F.explode(pieces).alias("p")).select(
         "meter_id",
         F.col("p.s").alias("starting_timestamp"),
         F.col("p.e").alias("ending_timestamp"),

@@ -64,15 +64,16 @@ def apply_snapshot(spark: SparkSession, table: str, snapshot: DataFrame) -> Data
     """Make the keyed topology table equal to a full snapshot.
 
     Compares the snapshot with the stored table by key and applies inserts,
-    updates and deletes. Returns the diff, or None when nothing changed (then
-    nothing is written). The new content replaces the table through a staging
+    updates and deletes. Returns the diff (checkpointed to the shared folder,
+    so it outlives the replaced files), or None when nothing changed; then
+    nothing is written. The new content replaces the table through a staging
     table, since it is computed from the table itself.
     """
     new = snapshot.select(*TOPOLOGY_COLUMNS).distinct()
     if not table_exists(spark, table):
         replace_table(clustered(with_dates(new), None, TOPOLOGY_CLUSTER), table)
-        return new.withColumn("change", F.lit("insert"))
-    diff = snapshot_diff(_stored_topology(spark, table), new)
+        return spark.table(table).select(F.lit("insert").alias("change"), *TOPOLOGY_COLUMNS)
+    diff = snapshot_diff(_stored_topology(spark, table), new).checkpoint()
     if diff.isEmpty():
         return None
     updated = apply_diff(_stored_topology(spark, table), diff)
