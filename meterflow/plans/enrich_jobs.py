@@ -63,21 +63,48 @@ FROM meter_topology_snapshots
 WHERE snapshot_id = (SELECT max(snapshot_id) FROM meter_topology_snapshots)
 """
 
-ENRICH_READINGS_SQL = f"""
+def enrich_sql(multipliers: str, topology: str) -> str:
+    """Enriched rows over given multiplier and topology relations, in DuckDB SQL."""
+    return f"""
 WITH state AS ({UPSERT_LATEST_READINGS_SQL}),
-topo AS ({LATEST_TOPOLOGY_SQL})
+mult AS ({multipliers}),
+topo AS ({topology})
 SELECT s.meter_id, s.reading_timestamp, s.reading_value, s.reading_type, s.arrival_timestamp,
   s.reading_type_A, s.reading_type_B, s.reading_type_C, s.reading_type_D,
   s.reading_date, s.reading_hour, m.voltage_multiplier,
   s.reading_value * m.voltage_multiplier AS reading_value_multiplier,
   s.reading_value * 3 AS reading_value_3, t.region, t.update_timestamp
 FROM state s
-LEFT JOIN meter_multipliers m ON m.meter_id = s.meter_id AND m.reading_date = s.reading_date
+LEFT JOIN mult m ON m.meter_id = s.meter_id AND m.reading_date = s.reading_date
 LEFT JOIN topo t ON t.meter_id = s.meter_id
   AND t.starting_timestamp <= s.reading_timestamp AND s.reading_timestamp < t.ending_timestamp
 """
 
 
+def snapshot_sql(which: str) -> str:
+    """Rows of the latest (``max``) or second-latest (``previous``) snapshot, repeats once."""
+    pick = (
+        "(SELECT max(snapshot_id) FROM meter_topology_snapshots)"
+        if which == "max"
+        else "(SELECT max(snapshot_id) FROM meter_topology_snapshots WHERE snapshot_id < "
+        "(SELECT max(snapshot_id) FROM meter_topology_snapshots))"
+    )
+    return f"""
+SELECT DISTINCT meter_id, starting_timestamp, ending_timestamp, region, update_timestamp
+FROM meter_topology_snapshots WHERE snapshot_id = {pick}
+"""
+
+
+CORRECTED_MULTIPLIERS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM multiplier_updates)
+SELECT m.meter_id, CASE WHEN u.meter_id IS NOT NULL THEN u.voltage_multiplier ELSE m.voltage_multiplier END
+         AS voltage_multiplier, m.reading_date
+FROM meter_multipliers m LEFT JOIN u ON u.meter_id = m.meter_id AND u.reading_date = m.reading_date
+"""
+
+ENRICH_READINGS_SQL = enrich_sql("SELECT * FROM meter_multipliers", LATEST_TOPOLOGY_SQL)
+
+
 def _sum(col: str) -> str:
     return f"CAST(sum(CAST({col} AS DECIMAL(18,2))) AS DOUBLE)"
 
@@ -96,11 +123,36 @@ SELECT reading_date, meter_id,
 FROM ({ENRICH_READINGS_SQL}) GROUP BY reading_date, meter_id
 """
 
-ROLLUP_REGION_SQL = f"""
+def region_rollup_sql(enriched: str) -> str:
+    return f"""
 SELECT reading_date, reading_timestamp, region,
   {_sum('reading_value')} AS reading_value_sum_region,
   {_sum('reading_value_multiplier')} AS reading_value_multiplier_sum_region
-FROM ({ENRICH_READINGS_SQL}) GROUP BY reading_date, reading_timestamp, region
+FROM ({enriched}) GROUP BY reading_date, reading_timestamp, region
+"""
+
+
+ROLLUP_REGION_SQL = region_rollup_sql(ENRICH_READINGS_SQL)
+
+REFRESH_ROLLUPS_FOR_DATES_SQL = region_rollup_sql(
+    enrich_sql(CORRECTED_MULTIPLIERS_SQL, snapshot_sql("max"))
+)
+
+REGION_ROLLUP_RESTATEMENT_SQL = f"""
+WITH o AS ({region_rollup_sql(enrich_sql("SELECT * FROM meter_multipliers", snapshot_sql("previous")))}),
+n AS ({region_rollup_sql(enrich_sql("SELECT * FROM meter_multipliers", snapshot_sql("max")))})
+SELECT coalesce(o.reading_date, n.reading_date) AS reading_date,
+       coalesce(o.reading_timestamp, n.reading_timestamp) AS reading_timestamp,
+       CASE WHEN o.reading_date IS NOT NULL THEN o.region ELSE n.region END AS region,
+       o.reading_value_sum_region AS old_value_sum,
+       o.reading_value_multiplier_sum_region AS old_value_multiplier_sum,
+       n.reading_value_sum_region AS new_value_sum,
+       n.reading_value_multiplier_sum_region AS new_value_multiplier_sum
+FROM o FULL JOIN n ON o.reading_date = n.reading_date AND o.reading_timestamp = n.reading_timestamp
+  AND o.region IS NOT DISTINCT FROM n.region
+WHERE o.reading_date IS NULL OR n.reading_date IS NULL
+   OR o.reading_value_sum_region IS DISTINCT FROM n.reading_value_sum_region
+   OR o.reading_value_multiplier_sum_region IS DISTINCT FROM n.reading_value_multiplier_sum_region
 """
 
 REGION_DAILY_TOTALS_SQL = f"""
@@ -309,7 +361,10 @@ def region_rollup_restatement(spark: SparkSession, folder: str) -> DataFrame:
             F.col("n.reading_value_multiplier_sum_region"),
         )
     )
-    pick = lambda c: F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c)
+
+    def pick(c: str):
+        return F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c)
+
     return joined.where(~same).select(
         pick("reading_date"),
         pick("reading_timestamp"),

@@ -61,23 +61,28 @@ def ingest_feeds(
     state_table: str,
     quarantine_table: str,
     checkpoint: str,
-    after_batch: Callable[[list[date]], None] | None = None,
+    after_batch: Callable[[SparkSession, list[date]], None] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every available feed row into the state, then stop.
 
     One query over the union of the feeds, so one checkpoint covers all of
     them and the state has a single writer. ``after_batch`` receives the
-    dates each micro-batch touched (for downstream refreshes).
+    micro-batch's session and the dates it touched (for downstream refreshes).
+
+    Micro-batches run in the stream's own session, so all their reads and
+    writes go through it; the caller's session re-lists the targets when the
+    stream stops.
     """
     create_targets(spark, state_table, quarantine_table)
 
     def on_batch(batch_df: DataFrame, batch_id: int) -> None:
+        session = batch_df.sparkSession
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = merge_batch(spark, batch, batch_id, state_table, quarantine_table)
+            touched = merge_batch(session, batch, batch_id, state_table, quarantine_table)
             if after_batch is not None and touched:
-                after_batch(touched)
+                after_batch(session, touched)
         finally:
             batch.unpersist()
 
@@ -89,3 +94,5 @@ def ingest_feeds(
         .start()
     )
     query.awaitTermination()
+    for table in (state_table, quarantine_table):
+        spark.catalog.refreshTable(table)

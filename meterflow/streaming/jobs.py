@@ -51,11 +51,10 @@ def continuous_meter_refresh(spark: SparkSession, folder: str) -> DataFrame:
         ws.table("iot_scd"), topology_table, ws.table("iot_scd_joined"),
         ws.table("iot_hour"), ws.table("iot_day"), ws.table("iot_region"),
     )
-    multipliers = inputs.multipliers(spark)
-
-    def refresh(touched: list[date]) -> None:
-        topology = spark.table(topology_table).select(*TOPOLOGY_COLUMNS)
-        refresh_dates(spark, ws, tables, multipliers, topology, touched)
+    def refresh(session: SparkSession, touched: list[date]) -> None:
+        topology = session.table(topology_table).select(*TOPOLOGY_COLUMNS)
+        mult = inputs.multipliers(session)
+        refresh_dates(session, ws, tables, mult, topology, touched)
 
     ingest_feeds(
         spark,
@@ -65,4 +64,6 @@ def continuous_meter_refresh(spark: SparkSession, folder: str) -> DataFrame:
         ws.path("iot_scd_checkpoint"),
         after_batch=refresh,
     )
+    for table in (tables.enriched, tables.hourly, tables.daily, tables.region):
+        spark.catalog.refreshTable(table)
     return spark.table(tables.daily).select(*DAILY_COLUMNS)
