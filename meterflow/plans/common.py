@@ -42,10 +42,28 @@ def write_state(
     )
 
 
+def reading_dates(readings: DataFrame) -> list[date]:
+    """UTC dates of keyable raw readings: the partitions their upsert fills.
+
+    A scan of two columns and a tiny aggregate, much cheaper than asking the
+    upsert result itself.
+    """
+    from meterflow.functions.time import utc_date
+    from meterflow.operators.upsert import keyable
+
+    rows = (
+        readings.where(keyable(readings))
+        .select(utc_date("reading_timestamp").alias("d"))
+        .distinct()
+        .collect()
+    )
+    return sorted(r[0] for r in rows)
+
+
 def store_state(spark: SparkSession, ws: Workspace, readings: DataFrame, name: str = "reading_state") -> str:
     """Upsert raw readings into a stored, date-partitioned state table (full refresh)."""
     table = ws.table(name)
-    write_state(spark, table, upsert_latest(readings))
+    write_state(spark, table, upsert_latest(readings), present=reading_dates(readings))
     return table
 
 

@@ -187,12 +187,13 @@ GROUP BY meter_id, reading_date
 """
 
 
-def _enriched(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
-    """Enriched rows over a freshly stored state (the state is stored once and read back)."""
+def _enriched(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, list]:
+    """Enriched rows over a freshly stored state, and the dates they cover."""
     inputs = InputFolder(folder)
     ws = new_workspace(spark, purpose)
     state = store_state(spark, ws, inputs.readings(spark))
-    return enriched_for(spark, state, inputs.multipliers(spark), latest_topology(spark, inputs))
+    enriched = enriched_for(spark, state, inputs.multipliers(spark), latest_topology(spark, inputs))
+    return enriched, partition_dates(spark, state)
 
 
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,10 +212,9 @@ def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_rollup(spark: SparkSession, folder: str, purpose: str, build, cluster, columns) -> DataFrame:
-    enriched = _enriched(spark, folder, purpose)
-    ws = new_workspace(spark, f"{purpose}_out")
-    table = ws.table(purpose)
-    write_partitioned(spark, table, build(enriched), cluster, None)
+    enriched, dates = _enriched(spark, folder, purpose)
+    table = f"{new_workspace(spark, f'{purpose}_out').database}.{purpose}"
+    write_partitioned(spark, table, build(enriched), cluster, None, present=dates)
     return spark.table(table).select(*columns)
 
 
@@ -237,7 +237,7 @@ def rollup_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily readings and sums per exact region text, for regional load reporting."""
-    totals = region_totals(_enriched(spark, folder, "region_daily"))
+    totals = region_totals(_enriched(spark, folder, "region_daily")[0])
     return totals.select("reading_date", "region", "readings", "value_sum", "value_multiplier_sum")
 
 

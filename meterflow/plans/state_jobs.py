@@ -16,6 +16,7 @@ from meterflow.operators.upsert import (
 )
 from meterflow.plans.common import (
     STATE_CLUSTER,
+    reading_dates,
     merge_into_state,
     read_state,
     store_state,
@@ -239,8 +240,8 @@ def rebuild_state_for_dates(
 
 def rebuild_dates(spark: SparkSession, table: str, readings: DataFrame, dates: list[date]) -> None:
     """Replace the state partitions of ``dates`` with the upsert of ``readings`` on those dates."""
-    state = upsert_latest(readings.where(date_filter_on_instant(dates)))
-    write_state(spark, table, state, dates=dates)
+    chosen = readings.where(date_filter_on_instant(dates))
+    write_state(spark, table, upsert_latest(chosen), dates=dates, present=reading_dates(chosen))
 
 
 def date_filter_on_instant(dates) -> F.Column:
@@ -272,7 +273,7 @@ def compact_state_files(
     state = upsert_latest(inputs.readings(spark))
     create_table(spark, table, state.schema, ["reading_date"])
     fragmented = state.repartition(64)
-    replace_partitions(fragmented, table)
+    replace_partitions(fragmented, table, present=reading_dates(inputs.readings(spark)))
     compact_table(spark, table, STATE_CLUSTER, target_file_bytes)
     return read_state(spark, table)
 

@@ -55,7 +55,7 @@ def test_replace_table_from_itself(spark):
     replace_table(spark.range(5).withColumnRenamed("id", "x"), table)
     replace_table(spark.table(table).where("x % 2 = 0").withColumn("x", F.col("x") * 10), table)
     assert sorted(r.x for r in spark.table(table).collect()) == [0, 20, 40]
-    assert [t.name for t in spark.catalog.listTables(ws.database)] == ["t"]
+    assert [t.name for t in spark.catalog.listTables(ws.database) if not t.isTemporary] == ["t"]
 
 
 def test_conflicting_corrections_fail_before_any_write(spark):
