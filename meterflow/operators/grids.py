@@ -17,7 +17,6 @@ from meterflow.functions.time import (
     day_interval,
     instant,
     minute_interval,
-    utc_date,
 )
 
 
@@ -97,15 +96,3 @@ def slot_completeness(
         present_slots.alias("present_slots"),
         (F.lit(per_day) - present_slots).cast("int").alias("missing_slots"),
     )
-
-
-__all__ = [
-    "date_grid",
-    "interval_grid",
-    "meters_in_range",
-    "missing_slots",
-    "on_grid",
-    "slot_completeness",
-    "time_grid",
-    "utc_date",
-]

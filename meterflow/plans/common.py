@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators.enrich import enrich
 from meterflow.operators.rollups import rollup_daily, rollup_hourly, rollup_region
-from meterflow.operators.upsert import merge_changes, public_state, upsert_latest
-from meterflow.schemas import STATE_COLUMNS
+from meterflow.functions.time import utc_date
+from meterflow.operators.upsert import keyable, merge_changes, public_state, upsert_latest
 from meterflow.sources.inputs import InputFolder, latest_snapshot
 from meterflow.sources.layout import clustered
 from meterflow.sources.tables import (
@@ -48,9 +47,6 @@ def reading_dates(readings: DataFrame) -> list[date]:
     A scan of two columns and a tiny aggregate, much cheaper than asking the
     upsert result itself.
     """
-    from meterflow.functions.time import utc_date
-    from meterflow.operators.upsert import keyable
-
     rows = (
         readings.where(keyable(readings))
         .select(utc_date("reading_timestamp").alias("d"))
@@ -77,9 +73,6 @@ def merge_into_state(
     back with dynamic partition overwrite. Merging the same batch twice
     changes nothing.
     """
-    from meterflow.functions.time import utc_date
-    from meterflow.operators.upsert import keyable
-
     keyed = changes.where(keyable(changes))
     touched = sorted(
         r[0] for r in keyed.select(utc_date("reading_timestamp").alias("d")).distinct().collect()
@@ -165,23 +158,3 @@ def state_of(spark: SparkSession, inputs: InputFolder) -> DataFrame:
     return public_state(upsert_latest(inputs.readings(spark)))
 
 
-def stored_public(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.table(table).select(*columns)
-
-
-def lit_dates(dates: list[date]):
-    return [F.lit(d) for d in dates]
-
-
-__all__ = [
-    "STATE_COLUMNS",
-    "enriched_for",
-    "latest_topology",
-    "merge_into_state",
-    "read_state",
-    "state_of",
-    "store_rollups",
-    "store_state",
-    "write_partitioned",
-    "write_state",
-]

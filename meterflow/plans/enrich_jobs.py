@@ -17,7 +17,6 @@ from meterflow.operators.rollups import (
 )
 from meterflow.operators.topology import unplaced_readings
 from meterflow.plans.common import (
-    ENRICHED_CLUSTER,
     enriched_for,
     latest_topology,
     read_state,
@@ -33,7 +32,6 @@ from meterflow.plans.pipeline import (
     refresh_dates,
     store_enriched,
 )
-from meterflow.operators.topology import snapshot_diff
 from meterflow.plans.state_jobs import UPSERT_LATEST_READINGS_SQL
 from meterflow.schemas import (
     DAILY_COLUMNS,
@@ -430,21 +428,3 @@ def zorder_rewrite(spark: SparkSession, table: str, target_file_bytes: int = TAR
     )
     rewritten = clustered_files(spark.table(table), "reading_date", [key], files)
     replace_partitions(rewritten, table, present=list(files))
-
-
-__all__ = [
-    "ENRICHED_CLUSTER",
-    "cluster_enriched_readings",
-    "enrich_readings",
-    "meter_refresh_all",
-    "missing_multiplier_days",
-    "readings_without_region",
-    "refresh_rollups_for_dates",
-    "region_daily_totals",
-    "region_rollup_restatement",
-    "rollup_daily",
-    "rollup_hourly",
-    "rollup_region",
-    "rollup_totals_by_date",
-    "snapshot_diff",
-]

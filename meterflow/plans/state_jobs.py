@@ -315,12 +315,6 @@ def preview_readings(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
     return preview_rows(feed, order, n).select(*READING_COLUMNS)
 
 
-def store_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = InputFolder(folder)
-    ws = new_workspace(spark, "state")
-    return read_state(spark, store_state(spark, ws, inputs.readings(spark)))
-
-
 PREVIEW_READINGS_SQL = """
 SELECT * FROM meter_readings_1
 ORDER BY meter_id NULLS FIRST, reading_timestamp NULLS FIRST, arrival_timestamp NULLS FIRST,
@@ -328,16 +322,3 @@ ORDER BY meter_id NULLS FIRST, reading_timestamp NULLS FIRST, arrival_timestamp
 LIMIT 20
 """
 
-__all__ = [
-    "apply_late_changes",
-    "channel_daily_totals",
-    "channel_view",
-    "compact_state_files",
-    "corrected_reading_keys",
-    "dedupe_raw_readings",
-    "preview_readings",
-    "quarantine_bad_readings",
-    "rebuild_state_for_dates",
-    "sample_audit_readings",
-    "upsert_latest_readings",
-]

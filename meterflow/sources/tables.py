@@ -55,8 +55,20 @@ class Workspace:
         return f"{self.location}/_streams/{name}"
 
 
+def prefer_micros_timestamps(spark: SparkSession) -> None:
+    """Write Parquet timestamps as INT64 microseconds instead of the legacy INT96.
+
+    INT96 columns carry no min/max statistics, so filters on an instant could
+    never skip a file or row group of a stored table.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    if spark.conf.get(key, "INT96").upper() == "INT96":
+        spark.conf.set(key, "TIMESTAMP_MICROS")
+
+
 def open_workspace(spark: SparkSession, database: str, location: str | None = None) -> Workspace:
     """Create (if absent) and return a namespace stored under ``location``."""
+    prefer_micros_timestamps(spark)
     location = location or f"{shared_root(spark)}/meterflow/{database}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{location}'")
     return Workspace(spark, database, location)
