@@ -74,15 +74,16 @@ def find_contamination(
             F.col("item").cast("string").alias("item"),
         )
         known = known.groupBy("key", "known").agg(F.collect_set("item").alias("items"))
-        # outer explode and a comparison word by word: else the optimizer splits each text a second time
-        # to filter it, and puts whole windows into the hash table's key
+        # an outer explode, as the optimizer would split each text a second time to filter it for an inner one;
+        # and a comparison it doesn't take for a join key, so that the hash table's key is a number and only
+        # the windows found in it are built
         starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
         here = F.slice("words", F.col("at") + 1, width)
         hits = (
             worded.select("id", "of", "words", F.explode_outer(starts).alias("at"))
             .withColumn("key", F.when(F.col("at").isNotNull(), _window_key(width)))
             .join(F.broadcast(known) if small else known, "key")
-            .where(F.forall(F.zip_with(here, "known", lambda a, b: a == b), lambda same: same))
+            .where((here <= F.col("known")) & (here >= F.col("known")))
             .select("id", "of", "at", F.lit(width).alias("width"), "items")
         )
         found = hits if found is None else found.union(hits)
