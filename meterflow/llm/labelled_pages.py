@@ -39,4 +39,8 @@ PAGES = [
     <p>[2]</p></article><footer>[12]</footer></body>""",
     """<body><article data-main="yes"><p>[3]</p></article><aside>[9]</aside><footer>[11]</footer></body>""",
     """<body><article data-main="yes"><h1>[6]</h1><p>[5]</p><p>[1]</p></article><div class="banner">[9]</div></body>""",
+    """<body><div class="content" data-main="yes"><p>[60]</p><p>[4]</p><p>[30]</p></div><div class="comments"><p>[60]</p><p>[50]</p><p>[2]</p><p>[70]</p></div>
+    <ul class="comments"><li>[40]</li><li><p>[30]</p></li></ul></body>""",
+    """<body><nav><a>[1]</a></nav><article data-main="yes"><h1>[3]</h1><p>[10]</p><ul><li>[4]</li><li>[6]</li><li>[3]</li></ul><p>[9]</p><ol><li>[2]</li>
+    <li>[3]</li><li>[8]</li><li>[1]</li></ol></article><div class="comments"><div><p>[50]</p></div><div><p>[40]</p></div></div></body>""",
 ]

@@ -28,7 +28,7 @@ def _halves(words: Column) -> Column:
     """Hashes of both halves, as cut for a partner of equal length and for one that is a word shorter."""
     n = F.size(words)
     out = []
-    for shorter in (n, n - 1):
+    for shorter in (n, F.greatest(n - 1, F.lit(0))):
         half = F.floor(shorter / 2).cast("int")
         rest = shorter - half
         out += [

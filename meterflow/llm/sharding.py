@@ -145,7 +145,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         .withColumn("shard", F.coalesce("_own", "_shared"))
         .drop("_own", "_shared", "_lot", "_group")
     )
-    return _numbered(sharded, (rows or 0) // ROWS_PER_RUN + 1, id_col)
+    numbered = _numbered(sharded, (rows or 0) // ROWS_PER_RUN + 1, id_col)
+    return numbered.select(*docs.columns, "size", "shard", "slot")
 
 
 def _numbered(sharded: DataFrame, runs: int, id_col: str) -> DataFrame:

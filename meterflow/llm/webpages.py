@@ -209,11 +209,14 @@ class ContentModel:
 
 
 def learn_content_model(pages: Iterable[str] = PAGES) -> ContentModel:
-    """Count features and parent-child pairs in pages whose elements are marked with ``data-main``."""
+    """Count features and parent-child pairs in pages whose elements are marked with ``data-main``.
+
+    Each page is read with short, usual and long filler, as pages differ more in length than in layout.
+    """
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     sizes, pairs = [1, 1], [[1, 1], [1, 1]]
-    for page in pages:
-        blocks = parse(re.sub(r"\[(\d+)\]", lambda m: "filler " * int(m[1]), page)).blocks
+    for page, scale in ((p, s) for p in pages for s in (0.2, 1, 5)):
+        blocks = parse(re.sub(r"\[(\d+)\]", lambda m, s=scale: "filler " * math.ceil(int(m[1]) * s), page)).blocks
         for b in blocks[1:]:
             counts[bool(b.main)].update(b.features())
             sizes[bool(b.main)] += 1
