@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import instant, utc_date, utc_hour
 from meterflow.schemas import KNOWN_CHANNELS
 
-# Readings carry two decimals; summing them as fixed-point makes every total
-# independent of summation order, so incremental refreshes, full recomputes and
-# the three rollups reproduce bit-identical figures.
-SUM_DECIMAL = "decimal(18,2)"
+# Summing as fixed-point makes every total independent of summation order, so
+# incremental refreshes, full recomputes and the three rollups reproduce
+# bit-identical figures. Nine decimals keep values that a meter can tell apart.
+SUM_DECIMAL = "decimal(28,9)"
 
 
 def split_channels(
@@ -60,7 +60,7 @@ def stamp_batch(df: DataFrame, column: str, at: datetime | str | None = None) ->
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of two-decimal values, accumulated exactly and returned as double.
+    """Sum of values of up to nine decimals, accumulated exactly and returned as double.
 
     NULLs are skipped and a group with no non-NULL input sums to NULL.
     """

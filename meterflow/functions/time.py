@@ -68,4 +68,4 @@ def minute_interval(minutes: int) -> Column:
 
 def day_interval(days: int) -> Column:
     """A day-time interval of whole 24-hour days."""
-    return F.make_dt_interval(days=F.lit(days))
+    return F.make_dt_interval(hours=F.lit(days * 24))

@@ -1,16 +1,15 @@
-"""Enrichment joins: the day's multiplier and the region valid at the reading instant.
+"""Enrichment: the day's multiplier and the region valid at the reading instant.
 
-Both joins use ``(meter_id, reading_date)`` as their equi-join keys, so the
-fact side is hash-partitioned once and both joins run in the same stage. The
-validity-interval join becomes an equi-join by giving each interval one row per
-UTC day it touches (clipped to the days being enriched) and keeping the
-half-open bound test as a residual condition; no nested-loop join is planned.
-A hot meter's readings spread over its days, and adaptive execution splits a
-skewed day further.
+Both dimensions are first brought together as one row for each meter and UTC day,
+holding the day's multipliers and the intervals that touch it. The readings are
+then joined once, on meter and day, and the matches unfolded. As nothing after the
+join relies on its partitioning, adaptive execution can split the day of a meter
+that reports far more often than others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.readings import scale_by_constant, scale_by_multiplier
 from meterflow.functions.time import utc_date
-from meterflow.schemas import ENRICHED_COLUMNS, MULTIPLIER_KEY, STATE_COLUMNS
+from meterflow.schemas import ENRICHED_COLUMNS, STATE_COLUMNS
 
 
 def usable_intervals(topology: DataFrame) -> DataFrame:
@@ -29,66 +28,57 @@ def usable_intervals(topology: DataFrame) -> DataFrame:
     )
 
 
-def intervals_by_day(topology: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per usable interval and UTC day it overlaps within ``[first, last]``."""
-    lo, hi = F.lit(first), F.lit(last)
-    start_day = F.greatest(utc_date("starting_timestamp"), lo)
-    end_day = F.least(utc_date("ending_timestamp"), hi)
-    return (
-        usable_intervals(topology)
-        .where(start_day <= end_day)
-        .withColumn("bin_date", F.explode(F.sequence(start_day, end_day)))
-    )
-
-
-def date_bounds(df: DataFrame, column: str = "reading_date") -> tuple[date, date] | None:
-    """Smallest and largest date of a DataFrame (one row to the driver)."""
-    row = df.agg(F.min(column), F.max(column)).first()
-    return None if row is None or row[0] is None else (row[0], row[1])
+def intervals_by_day(topology: DataFrame, days: Sequence[date]) -> DataFrame:
+    """One row per usable interval and day of ``days`` (UTC) that it touches, as ``bin_date``."""
+    all_days = F.array(*(F.lit(d) for d in sorted(set(days)))).cast("array<date>")
+    start, end = utc_date("starting_timestamp"), utc_date("ending_timestamp")
+    touched = F.filter(all_days, lambda d: (d >= start) & (d <= end))
+    return usable_intervals(topology).withColumn("bin_date", F.explode(touched))
 
 
-def attach_multiplier(readings: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Left join the day's multiplier; every matching row repeats the reading."""
-    dim = multipliers.select(*MULTIPLIER_KEY, "voltage_multiplier")
-    return readings.join(dim, on=MULTIPLIER_KEY, how="left")
-
-
-def attach_region(
-    readings: DataFrame, topology: DataFrame, first: date, last: date
-) -> DataFrame:
-    """Left join every interval with ``start <= reading_timestamp < end``.
-
-    Overlapping intervals repeat the reading; no match gives NULL region and
-    update_timestamp. A reading on a boundary belongs to the later interval.
-    """
-    r = readings.alias("r")
-    t = intervals_by_day(topology, first, last).select(
-        "meter_id", "bin_date", "starting_timestamp", "ending_timestamp", "region", "update_timestamp"
-    ).alias("t")
-    cond = (
-        (F.col("r.meter_id") == F.col("t.meter_id"))
-        & (F.col("r.reading_date") == F.col("t.bin_date"))
-        & (F.col("t.starting_timestamp") <= F.col("r.reading_timestamp"))
-        & (F.col("r.reading_timestamp") < F.col("t.ending_timestamp"))
+def dimension_days(multipliers: DataFrame, topology: DataFrame, days: Sequence[date]) -> DataFrame:
+    """One row per meter and day with its ``multipliers`` and its ``intervals``, repeated rows included."""
+    factor = F.struct("voltage_multiplier")
+    period = F.struct("starting_timestamp", "ending_timestamp", "region", "update_timestamp")
+    by_factor = multipliers.where(F.col("reading_date").isin([F.lit(d) for d in days])).select(
+        "meter_id", "reading_date", factor.alias("_factor")
+    )
+    by_period = intervals_by_day(topology, days).select(
+        "meter_id", F.col("bin_date").alias("reading_date"), period.alias("_period")
     )
-    return r.join(t, cond, "left").select("r.*", F.col("t.region"), F.col("t.update_timestamp"))
+    both = by_factor.unionByName(by_period, allowMissingColumns=True)
+    grouped = both.groupBy("meter_id", "reading_date").agg(
+        F.collect_list("_factor").alias("_factors"), F.collect_list("_period").alias("_periods")
+    )
+    # a day's number instead of its date: Spark then shuffles the groups for the join, which lets it split crowded days
+    return grouped.select("meter_id", F.unix_date("reading_date").alias("_day"), "_factors", "_periods")
 
 
 def enrich(
-    state: DataFrame,
-    multipliers: DataFrame,
-    topology: DataFrame,
-    first: date | None = None,
-    last: date | None = None,
+    state: DataFrame, multipliers: DataFrame, topology: DataFrame, days: Sequence[date] | None = None
 ) -> DataFrame:
     """The wide reading table: state + multiplier + scaled values + region.
 
-    ``first``/``last`` bound the days enriched; they are read from ``state``
-    when not given (pass them when the state is not stored, to avoid a pass).
+    Every multiplier row of the day and every interval with ``start <= instant <
+    end`` repeats the reading; without a match the columns are NULL. A reading on
+    a boundary belongs to the later interval. ``days`` lists the dates of
+    ``state``; it is read from ``state`` when not given.
     """
-    if first is None or last is None:
-        first, last = date_bounds(state) or (date(1970, 1, 1), date(1970, 1, 1))
-    df = attach_multiplier(state.select(*STATE_COLUMNS), multipliers)
-    df = scale_by_constant(scale_by_multiplier(df))
-    df = attach_region(df, topology, first, last)
-    return df.select(*ENRICHED_COLUMNS)
+    if days is None:
+        days = [r[0] for r in state.select("reading_date").distinct().collect()]
+    readings = state.select(*STATE_COLUMNS).withColumn("_day", F.unix_date("reading_date"))
+    joined = readings.join(dimension_days(multipliers, topology, days), ["meter_id", "_day"], "left")
+    instant = F.col("reading_timestamp")
+    valid = F.filter("_periods", lambda p: (p["starting_timestamp"] <= instant) & (instant < p["ending_timestamp"]))
+    df = (
+        joined.withColumn("_factor", F.explode_outer("_factors"))
+        .withColumn("_period", F.explode_outer(valid))
+        .withColumns(
+            {
+                "voltage_multiplier": F.col("_factor.voltage_multiplier"),
+                "region": F.col("_period.region"),
+                "update_timestamp": F.col("_period.update_timestamp"),
+            }
+        )
+    )
+    return scale_by_constant(scale_by_multiplier(df)).select(*ENRICHED_COLUMNS)

@@ -50,10 +50,15 @@ def apply_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def matched_dates(target: DataFrame, updates: DataFrame) -> list:
-    """Dates holding at least one target row whose key is corrected (a short list)."""
+    """Dates holding at least one target row whose key is corrected (a short list).
+
+    Only the partitions of the corrections' own dates are read.
+    """
     keys = distinct_updates(updates).select(*MULTIPLIER_KEY).distinct()
+    days = [r[0] for r in keys.select("reading_date").distinct().collect()]
     rows = (
-        target.select(*MULTIPLIER_KEY)
+        target.where(F.col("reading_date").isin([F.lit(d) for d in days]))
+        .select(*MULTIPLIER_KEY)
         .join(keys, MULTIPLIER_KEY, "left_semi")
         .select("reading_date")
         .distinct()

@@ -7,6 +7,7 @@ equal to NULL; a snapshot holds each key once after exact repeats are removed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -266,15 +267,18 @@ def meters_per_region_at(topology: DataFrame, at: datetime | str) -> DataFrame:
     )
 
 
-def unplaced_readings(state: DataFrame, topology: DataFrame, first: date, last: date) -> DataFrame:
-    """Per meter and date, state rows that fall in no interval of their meter."""
+def unplaced_readings(state: DataFrame, topology: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per meter and date of ``days``, state rows that fall in no interval of their meter.
+
+    The join's keys differ from the groups', so a meter's crowded day can be split before it is counted.
+    """
     s = state.select("meter_id", "reading_timestamp", "reading_date").alias("s")
-    t = intervals_by_day(topology, first, last).select(
+    t = intervals_by_day(topology, days).select(
         "meter_id", "bin_date", "starting_timestamp", "ending_timestamp"
     ).alias("t")
     cond = (
         (F.col("s.meter_id") == F.col("t.meter_id"))
-        & (F.col("s.reading_date") == F.col("t.bin_date"))
+        & (F.unix_date("s.reading_date") == F.unix_date("t.bin_date"))
         & (F.col("t.starting_timestamp") <= F.col("s.reading_timestamp"))
         & (F.col("s.reading_timestamp") < F.col("t.ending_timestamp"))
     )

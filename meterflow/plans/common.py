@@ -20,7 +20,7 @@ from meterflow.sources.tables import (
     replace_partitions,
 )
 
-STATE_CLUSTER = ["reading_hour", "reading_timestamp", "meter_id"]
+STATE_CLUSTER = ["reading_timestamp", "meter_id"]
 ENRICHED_CLUSTER = ["reading_hour", "reading_timestamp", "meter_id", "region"]
 HOURLY_CLUSTER = ["reading_hour", "meter_id"]
 DAILY_CLUSTER = ["meter_id"]
@@ -32,34 +32,18 @@ def write_state(
     table: str,
     state: DataFrame,
     dates: list[date] | None = None,
-    present: list[date] | None = None,
 ) -> list[date]:
     """Create the state table if absent and replace the given dates (all if None)."""
     create_table(spark, table, state.schema, ["reading_date"])
     return replace_partitions(
-        clustered(state, "reading_date", STATE_CLUSTER), table, dates, present=present
+        clustered(state, "reading_date", STATE_CLUSTER), table, dates
     )
 
 
-def reading_dates(readings: DataFrame) -> list[date]:
-    """UTC dates of keyable raw readings: the partitions their upsert fills.
-
-    A scan of two columns and a tiny aggregate, much cheaper than asking the
-    upsert result itself.
-    """
-    rows = (
-        readings.where(keyable(readings))
-        .select(utc_date("reading_timestamp").alias("d"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r[0] for r in rows)
-
-
 def store_state(spark: SparkSession, ws: Workspace, readings: DataFrame, name: str = "reading_state") -> str:
     """Upsert raw readings into a stored, date-partitioned state table (full refresh)."""
     table = ws.table(name)
-    write_state(spark, table, upsert_latest(readings), present=reading_dates(readings))
+    write_state(spark, table, upsert_latest(readings))
     return table
 
 
@@ -70,7 +54,7 @@ def merge_into_state(
 
     The touched dates (a short list) come to the driver; the state is read
     for those dates only (partition pruning), merged per cell, and written
-    back with dynamic partition overwrite. Merging the same batch twice
+    to a new folder that then takes the old one's place. Merging the same batch twice
     changes nothing.
     """
     keyed = changes.where(keyable(changes))
@@ -81,7 +65,7 @@ def merge_into_state(
         return []
     stored = spark.table(table).where(date_filter("reading_date", touched))
     merged = merge_changes(stored, keyed)
-    write_state(spark, table, merged, dates=touched, present=touched)
+    write_state(spark, table, merged, dates=touched)
     return touched
 
 
@@ -90,11 +74,6 @@ def read_state(spark: SparkSession, table: str) -> DataFrame:
     return public_state(spark.table(table))
 
 
-def state_bounds(spark: SparkSession, table: str) -> tuple[date, date] | None:
-    dates = partition_dates(spark, table)
-    return (dates[0], dates[-1]) if dates else None
-
-
 def enriched_for(
     spark: SparkSession,
     state_table: str,
@@ -104,14 +83,11 @@ def enriched_for(
 ) -> DataFrame:
     """Enriched rows of a stored state, for the given dates or all of them."""
     state = read_state(spark, state_table)
+    days = partition_dates(spark, state_table)
     if dates is not None:
         state = state.where(date_filter("reading_date", dates))
-        multipliers = multipliers.where(date_filter("reading_date", dates))
-        bounds = (min(dates), max(dates)) if dates else None
-    else:
-        bounds = state_bounds(spark, state_table)
-    first, last = bounds or (date(1970, 1, 1), date(1970, 1, 1))
-    return enrich(state, multipliers, topology, first, last)
+        days = sorted(set(days) & set(dates))
+    return enrich(state, multipliers, topology, days)
 
 
 def write_partitioned(
@@ -120,11 +96,10 @@ def write_partitioned(
     df: DataFrame,
     cluster_by: list,
     dates: list[date] | None = None,
-    present: list[date] | None = None,
 ) -> list[date]:
     create_table(spark, table, df.schema, ["reading_date"])
     return replace_partitions(
-        clustered(df, "reading_date", cluster_by), table, dates, present=present
+        clustered(df, "reading_date", cluster_by), table, dates
     )
 
 
@@ -133,7 +108,6 @@ def store_rollups(
     ws: Workspace,
     enriched_table: str,
     dates: list[date] | None = None,
-    present: list[date] | None = None,
 ) -> dict[str, str]:
     """Recompute the hourly, daily and region rollups from the stored enriched table."""
     enriched = spark.table(enriched_table)
@@ -145,7 +119,7 @@ def store_rollups(
         "region": (ws.table("iot_region"), rollup_region(enriched), REGION_CLUSTER),
     }
     for table, df, cluster in targets.values():
-        write_partitioned(spark, table, df, cluster, dates, present)
+        write_partitioned(spark, table, df, cluster, dates)
     return {k: v[0] for k, v in targets.items()}
 
 

@@ -51,7 +51,7 @@ def merge_multiplier_updates_into(spark: SparkSession, table: str, updates: Data
     current = spark.table(table).where(date_filter("reading_date", touched))
     corrected = apply_updates(current, updates)
     replace_partitions(
-        clustered(corrected, "reading_date", ["meter_id"]), table, touched, present=touched
+        clustered(corrected, "reading_date", ["meter_id"]), table, touched
     )
     return changed
 

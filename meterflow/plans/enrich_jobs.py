@@ -20,7 +20,6 @@ from meterflow.plans.common import (
     enriched_for,
     latest_topology,
     read_state,
-    state_bounds,
     store_state,
     write_partitioned,
 )
@@ -49,7 +48,7 @@ from meterflow.sources.layout import (
     quantile_bounds,
     rank_by_bounds,
     stored_bytes,
-    text_rank,
+    text_bounds,
     time_of_day_rank,
     TARGET_FILE_BYTES,
 )
@@ -104,7 +103,7 @@ ENRICH_READINGS_SQL = enrich_sql("SELECT * FROM meter_multipliers", LATEST_TOPOL
 
 
 def _sum(col: str) -> str:
-    return f"CAST(sum(CAST({col} AS DECIMAL(18,2))) AS DOUBLE)"
+    return f"CAST(sum(CAST({col} AS DECIMAL(28,9))) AS DOUBLE)"
 
 
 ROLLUP_HOURLY_SQL = f"""
@@ -185,13 +184,12 @@ GROUP BY meter_id, reading_date
 """
 
 
-def _enriched(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, list]:
-    """Enriched rows over a freshly stored state, and the dates they cover."""
+def _enriched(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
+    """Enriched rows over a freshly stored state."""
     inputs = InputFolder(folder)
     ws = new_workspace(spark, purpose)
     state = store_state(spark, ws, inputs.readings(spark))
-    enriched = enriched_for(spark, state, inputs.multipliers(spark), latest_topology(spark, inputs))
-    return enriched, partition_dates(spark, state)
+    return enriched_for(spark, state, inputs.multipliers(spark), latest_topology(spark, inputs))
 
 
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,9 +208,9 @@ def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_rollup(spark: SparkSession, folder: str, purpose: str, build, cluster, columns) -> DataFrame:
-    enriched, dates = _enriched(spark, folder, purpose)
+    enriched = _enriched(spark, folder, purpose)
     table = f"{new_workspace(spark, f'{purpose}_out').database}.{purpose}"
-    write_partitioned(spark, table, build(enriched), cluster, None, present=dates)
+    write_partitioned(spark, table, build(enriched), cluster)
     return spark.table(table).select(*columns)
 
 
@@ -235,7 +233,7 @@ def rollup_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily readings and sums per exact region text, for regional load reporting."""
-    totals = region_totals(_enriched(spark, folder, "region_daily")[0])
+    totals = region_totals(_enriched(spark, folder, "region_daily"))
     return totals.select("reading_date", "region", "readings", "value_sum", "value_multiplier_sum")
 
 
@@ -379,8 +377,8 @@ def readings_without_region(spark: SparkSession, folder: str) -> DataFrame:
     inputs = InputFolder(folder)
     ws = new_workspace(spark, "unplaced")
     table = store_state(spark, ws, inputs.readings(spark))
-    first, last = state_bounds(spark, table) or (date(1970, 1, 1), date(1970, 1, 1))
-    return unplaced_readings(read_state(spark, table), latest_topology(spark, inputs), first, last)
+    days = partition_dates(spark, table)
+    return unplaced_readings(read_state(spark, table), latest_topology(spark, inputs), days)
 
 
 def missing_multiplier_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +396,7 @@ def cluster_enriched_readings(
     """Rewrite the stored enriched table Z-ordered on hour, instant, meter and region.
 
     Meter ids are ranked by approximate quantiles (a fixed 255 bounds to the
-    driver), instants by time of day, regions by their leading bytes; the
+    driver), instants by time of day, regions by bounds from a sample of their names; the
     interleaved ranks order the rows of each date, and each date is written
     as about ``ceil(bytes / target)`` files.
     """
@@ -423,8 +421,8 @@ def zorder_rewrite(spark: SparkSession, table: str, target_file_bytes: int = TAR
             hour_rank("reading_hour"),
             time_of_day_rank("reading_timestamp"),
             rank_by_bounds(F.col("meter_id"), bounds),
-            text_rank("region"),
+            rank_by_bounds(F.col("region"), text_bounds(current, "region")),
         ]
     )
     rewritten = clustered_files(spark.table(table), "reading_date", [key], files)
-    replace_partitions(rewritten, table, present=list(files))
+    replace_partitions(rewritten, table)

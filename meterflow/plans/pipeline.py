@@ -30,7 +30,7 @@ from meterflow.plans.common import (
 from meterflow.plans.dimensions import sync_snapshots
 from meterflow.schemas import TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.tables import Workspace, partition_dates
+from meterflow.sources.tables import Workspace
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,9 @@ def store_enriched(
     dates: list[date] | None = None,
 ) -> list[date]:
     """(Re)write the enriched table for the given dates, or all of them.
-
-    Enriched rows exist for a date exactly when state rows do (both joins are
-    left joins), so the dates present come from the state's partition list.
     """
     enriched = enriched_for(spark, state_table, multipliers, topology, dates)
-    state_dates = partition_dates(spark, state_table)
-    present = state_dates if dates is None else [d for d in dates if d in set(state_dates)]
-    return write_partitioned(spark, table, enriched, ENRICHED_CLUSTER, dates, present)
+    return write_partitioned(spark, table, enriched, ENRICHED_CLUSTER, dates)
 
 
 def refresh_all(
@@ -78,8 +73,7 @@ def refresh_all(
     mult = multipliers if multipliers is not None else inputs.multipliers(spark)
     enriched = ws.table("iot_scd_joined")
     store_enriched(spark, enriched, state, mult, spark.table(topology).select(*TOPOLOGY_COLUMNS))
-    present = partition_dates(spark, enriched)
-    rollups = store_rollups(spark, ws, enriched, present=present)
+    rollups = store_rollups(spark, ws, enriched)
     return PipelineTables(state, topology, enriched, rollups["hourly"], rollups["daily"], rollups["region"])
 
 
@@ -118,5 +112,5 @@ def refresh_dates(
     Dates without state rows are dropped from every table.
     """
     written = store_enriched(spark, tables.enriched, tables.state, multipliers, topology, dates)
-    store_rollups(spark, ws, tables.enriched, dates, present=written)
+    store_rollups(spark, ws, tables.enriched, dates)
     return written

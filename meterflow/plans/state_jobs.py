@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.readings import channel_view as channel_columns
+from meterflow.functions.time import MICROS_PER_HOUR
 from meterflow.operators.upsert import (
     ORDER_FIELDS,
     public_state,
@@ -16,7 +17,6 @@ from meterflow.operators.upsert import (
 )
 from meterflow.plans.common import (
     STATE_CLUSTER,
-    reading_dates,
     merge_into_state,
     read_state,
     store_state,
@@ -112,10 +112,10 @@ HAVING count(DISTINCT arrival_timestamp) >= 2
 
 CHANNEL_DAILY_TOTALS_SQL = f"""
 SELECT reading_date, meter_id,
-  CAST(sum(CAST(reading_type_A AS DECIMAL(18,2))) AS DOUBLE) AS channel_a_sum,
-  CAST(sum(CAST(reading_type_B AS DECIMAL(18,2))) AS DOUBLE) AS channel_b_sum,
-  CAST(sum(CAST(reading_type_C AS DECIMAL(18,2))) AS DOUBLE) AS channel_c_sum,
-  CAST(sum(CAST(reading_type_D AS DECIMAL(18,2))) AS DOUBLE) AS channel_d_sum,
+  CAST(sum(CAST(reading_type_A AS DECIMAL(28,9))) AS DOUBLE) AS channel_a_sum,
+  CAST(sum(CAST(reading_type_B AS DECIMAL(28,9))) AS DOUBLE) AS channel_b_sum,
+  CAST(sum(CAST(reading_type_C AS DECIMAL(28,9))) AS DOUBLE) AS channel_c_sum,
+  CAST(sum(CAST(reading_type_D AS DECIMAL(28,9))) AS DOUBLE) AS channel_d_sum,
   count(*) AS slots
 FROM ({UPSERT_LATEST_READINGS_SQL})
 GROUP BY reading_date, meter_id
@@ -156,17 +156,39 @@ def channel_view(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that cannot be keyed, with a reason, written to a quarantine table.
 
-    The passing rows are what the upsert consumes; the quarantine table is
-    returned, read back.
+    The passing rows are handed on unchanged as the temporary view
+    ``keyable_readings``; the quarantine table is returned, read back.
     """
     ws = new_workspace(spark, "quarantine")
-    _, bad = split_keyable(InputFolder(folder).readings(spark))
+    good, bad = split_keyable(InputFolder(folder).readings(spark))
+    good.createOrReplaceTempView("keyable_readings")
     table = ws.table("quarantined_readings")
     create_table(spark, table, bad.schema)
     append_rows(bad, table)
     return spark.table(table).select("feed", *READING_COLUMNS, "reason")
 
 
+def land_reading_windows(spark: SparkSession, folder: str, hours: int = 12) -> DataFrame:
+    """Append the feeds' rows to a landing table, one arrival window after the other.
+
+    The first append creates the table. The number of writes follows the time
+    that the arrivals span, not the amount of data. Every row lands as often as it occurs.
+    """
+    readings = InputFolder(folder).readings(spark).select("feed", *READING_COLUMNS)
+    table = new_workspace(spark, "landing").table("landed_readings")
+    length = hours * MICROS_PER_HOUR
+    window = F.floor(F.unix_micros("arrival_timestamp") / F.lit(length))
+    for (start,) in readings.select(window.alias("w")).distinct().orderBy("w").collect():
+        arrival = F.col("arrival_timestamp")
+        rows = readings.where(
+            (arrival >= F.timestamp_micros(F.lit(start * length)))
+            & (arrival < F.timestamp_micros(F.lit((start + 1) * length)))
+        )
+        create_table(spark, table, rows.schema)
+        append_rows(rows, table)
+    return spark.table(table)
+
+
 def dedupe_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated raw rows across all feeds collapsed to one, with their copy count."""
     readings = InputFolder(folder).readings(spark).select(*READING_COLUMNS)
@@ -241,7 +263,7 @@ def rebuild_state_for_dates(
 def rebuild_dates(spark: SparkSession, table: str, readings: DataFrame, dates: list[date]) -> None:
     """Replace the state partitions of ``dates`` with the upsert of ``readings`` on those dates."""
     chosen = readings.where(date_filter_on_instant(dates))
-    write_state(spark, table, upsert_latest(chosen), dates=dates, present=reading_dates(chosen))
+    write_state(spark, table, upsert_latest(chosen), dates=dates)
 
 
 def date_filter_on_instant(dates) -> F.Column:
@@ -273,7 +295,7 @@ def compact_state_files(
     state = upsert_latest(inputs.readings(spark))
     create_table(spark, table, state.schema, ["reading_date"])
     fragmented = state.repartition(64)
-    replace_partitions(fragmented, table, present=reading_dates(inputs.readings(spark)))
+    replace_partitions(fragmented, table)
     compact_table(spark, table, STATE_CLUSTER, target_file_bytes)
     return read_state(spark, table)
 
@@ -290,7 +312,7 @@ def compact_table(
         return {}
     current = spark.table(table)
     rewritten = clustered_files(current, "reading_date", cluster_by, files)
-    replace_partitions(rewritten, table, present=list(files))
+    replace_partitions(rewritten, table)
     return files
 
 

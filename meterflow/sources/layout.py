@@ -44,14 +44,34 @@ def clustered_files(
     cluster_by: Sequence[Column | str],
     files_per_partition: Mapping[date, int],
 ) -> DataFrame:
-    """Like ``clustered`` but with an explicit total file count.
+    """Like ``clustered`` but with the given number of files for each partition value.
 
-    Range boundaries follow the sampled key distribution, so each partition
-    value receives about its share of the requested files.
+    Every file has a number of its own. A partition value with several files is
+    cut at quantiles of the first cluster key, which must be a number or a timestamp.
     """
-    keys = [F.col(partition_col)] + [F.col(c) if isinstance(c, str) else c for c in cluster_by]
-    total = max(1, sum(files_per_partition.values()))
-    return df.repartitionByRange(total, *keys).sortWithinPartitions(*keys)
+    spark = df.sparkSession
+    keys = [F.col(c) if isinstance(c, str) else c for c in cluster_by]
+    rank = keys[0].cast("double")
+    cuts: dict[date, list[float]] = {}
+    for n in sorted({n for n in files_per_partition.values() if n > 1}):
+        days = [F.lit(d) for d, k in files_per_partition.items() if k == n]
+        steps = F.array(*(F.lit(i / n) for i in range(1, n)))
+        found = df.where(F.col(partition_col).isin(days)).groupBy(partition_col)
+        cuts |= {r[0]: r[1] or [] for r in found.agg(F.percentile_approx(rank, steps)).collect()}
+    plan, first = [], 0
+    for d, n in sorted(files_per_partition.items()):
+        plan.append((d, first, cuts.get(d, [])))
+        first += n
+    # one row for each partition value
+    numbers = spark.createDataFrame(plan, f"`{partition_col}` date, _first int, _cuts array<double>")
+    file = F.col("_first") + F.size(F.filter("_cuts", lambda cut: cut < rank))
+    return (
+        df.join(F.broadcast(numbers), partition_col)
+        .withColumn("_file", file.cast("int"))
+        .repartitionById(max(1, first), "_file")
+        .sortWithinPartitions(partition_col, *keys)
+        .select(df.columns)
+    )
 
 
 def files_for_bytes(byte_counts: Mapping[date, int], target_bytes: int = TARGET_FILE_BYTES) -> dict[date, int]:
@@ -62,17 +82,13 @@ def files_for_bytes(byte_counts: Mapping[date, int], target_bytes: int = TARGET_
 def stored_bytes(df: DataFrame, partition_col: str = "reading_date") -> dict[date, int]:
     """Bytes on storage per partition value of a table read from files.
 
-    Computed by the executors from the file splits each task reads, so no
-    file listing goes through the driver; one row per partition value returns.
+    Every file that holds rows counts once, with its whole size, however many
+    tasks read it. One row per partition value returns to the driver.
     """
-    splits = df.select(
-        partition_col,
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("start"),
-        F.input_file_block_length().alias("length"),
+    files = df.select(
+        partition_col, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
     ).distinct()
-    rows = splits.groupBy(partition_col).agg(F.sum("length").alias("bytes")).collect()
-    return {r[0]: int(r[1]) for r in rows}
+    return {r[0]: int(r[1]) for r in files.groupBy(partition_col).agg(F.sum("bytes")).collect()}
 
 
 def _scaled(value: Column, lo: Column, hi: Column) -> Column:
@@ -82,7 +98,7 @@ def _scaled(value: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(rank, F.lit(0)), F.lit(RANK_MAX)).cast("long")
 
 
-def rank_by_bounds(value: Column, bounds: Sequence[float]) -> Column:
+def rank_by_bounds(value: Column, bounds: Sequence[float] | Sequence[str]) -> Column:
     """Order-preserving rank of ``value`` among ascending quantile ``bounds``.
 
     A balanced tree of comparisons (log2 of the bound count deep) finds the
@@ -115,15 +131,6 @@ def hour_rank(hour: Column | str) -> Column:
     return F.coalesce(_scaled(col.cast("long"), F.lit(0), F.lit(23)), F.lit(0).cast("long"))
 
 
-def text_rank(text: Column | str) -> Column:
-    """Order-preserving rank of a string from its first two bytes; NULL ranks 0."""
-    col = F.col(text) if isinstance(text, str) else text
-    raw = F.substring(F.encode(col, "UTF-8"), 1, 2)
-    padded = F.rpad(raw, 2, F.unhex(F.lit("00")))
-    value = F.conv(F.hex(padded), 16, 10).cast("long")
-    return F.coalesce(F.shiftright(value, 16 - RANK_BITS), F.lit(0).cast("long"))
-
-
 def interleave(ranks: Sequence[Column]) -> Column:
     """Z-order value: the bits of the 15-bit ranks interleaved, most significant first."""
     k = len(ranks)
@@ -142,3 +149,10 @@ def quantile_bounds(df: DataFrame, column: str, buckets: int = 256, error: float
     """Approximate quantile bounds of a numeric column (``buckets - 1`` values)."""
     probs = [i / buckets for i in range(1, buckets)]
     return [b for b in df.approxQuantile(column, probs, error) if b is not None]
+
+
+def text_bounds(df: DataFrame, column: str, buckets: int = 256, sample: int = 10_000) -> list[str]:
+    """Bounds that part the distinct texts of a column into ``buckets``, from at most ``sample`` of them."""
+    names = df.select(column).where(F.col(column).isNotNull()).distinct()
+    found = sorted(r[0] for r in names.orderBy(F.xxhash64(column)).limit(sample).collect())
+    return [found[i * len(found) // buckets] for i in range(buckets)] if len(found) > buckets else found

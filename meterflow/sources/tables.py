@@ -102,12 +102,6 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl(schema)}) USING parquet{parts}{opts}")
 
 
-def create_table_like(
-    spark: SparkSession, table: str, df: DataFrame, partition_by: Sequence[str] = ()
-) -> None:
-    create_table(spark, table, df.schema, partition_by)
-
-
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
@@ -133,12 +127,6 @@ def partition_dates(spark: SparkSession, table: str, column: str = "reading_date
     return sorted(out)
 
 
-def distinct_dates(df: DataFrame, column: str = "reading_date") -> list[date]:
-    """Distinct non-NULL dates of a DataFrame (bounded by the calendar)."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().collect()
-    return sorted(r[0] for r in rows)
-
-
 def date_filter(column: str, dates: Iterable[date]) -> "F.Column":
     """A predicate on a partition column that Spark uses to prune partitions."""
     return F.col(column).isin([F.lit(d) for d in dates])
@@ -148,34 +136,46 @@ def replace_partitions(
     df: DataFrame,
     table: str,
     dates: Iterable[date] | None = None,
-    present: Iterable[date] | None = None,
     column: str = "reading_date",
 ) -> list[date]:
     """Make the table's partitions for ``dates`` equal to ``df``'s rows.
 
     ``dates=None`` means every partition (a full refresh). Only partitions in
     scope are rewritten; a date in scope that ``df`` has no rows for is
-    dropped, so no stale partition survives. ``present`` (the dates ``df`` has
-    rows for) may be given when the caller knows it cheaply; otherwise it is
-    computed from ``df``. Returns the dates written.
+    dropped, so no stale partition survives. Returns the dates written.
+
+    The rows go to a new folder first; then each date is pointed to its part of
+    it. A job stopped at any moment leaves every date with either its old or its
+    new rows, and running readers keep the files they opened: replaced files stay
+    until the storage's owner removes them.
     """
     spark = df.sparkSession
     scope = None if dates is None else sorted(set(dates))
     if scope is not None:
         df = df.where(date_filter(column, scope))
-    present_dates = sorted(set(present) if present is not None else distinct_dates(df, column))
-    if scope is not None:
-        present_dates = [d for d in present_dates if d in set(scope)]
-    if present_dates:
-        _in_table_order(df, spark, table).write.insertInto(table, overwrite=True)
-    stored = partition_dates(spark, table, column)
-    candidates = stored if scope is None else [d for d in scope if d in set(stored)]
-    for d in candidates:
-        if d not in set(present_dates):
-            spark.sql(
-                f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({quote(column)} = DATE'{d.isoformat()}')"
-            )
-    return present_dates
+    staging = f"{table}__new_{uuid.uuid4().hex[:12]}"
+    database, _, name = staging.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    folder = f"{home}/_versions/{name}"
+    schema = ddl(spark.table(table).schema)
+    spark.sql(f"CREATE TABLE {quote(staging)} ({schema}) USING parquet PARTITIONED BY ({quote(column)}) LOCATION '{folder}'")
+    try:
+        _in_table_order(df, spark, table).write.insertInto(staging)
+        written = partition_dates(spark, staging, column)
+        if len(written) < spark.sql(f"SHOW PARTITIONS {quote(staging)}").count():
+            raise ValueError(f"rows without {column} can't be stored in {table}")
+    finally:
+        spark.sql(f"DROP TABLE {quote(staging)}")  # an external table: its files stay
+    stored = set(partition_dates(spark, table, column))
+    for d in written:
+        part = f"PARTITION ({quote(column)} = DATE'{d.isoformat()}')"
+        place = f"LOCATION '{folder}/{column}={d.isoformat()}'"
+        spark.sql(f"ALTER TABLE {quote(table)} {part} SET {place}" if d in stored else f"ALTER TABLE {quote(table)} ADD {part} {place}")
+    for d in sorted(stored - set(written)):
+        if scope is None or d in scope:
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({quote(column)} = DATE'{d.isoformat()}')")
+    spark.catalog.refreshTable(table)
+    return written
 
 
 def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:

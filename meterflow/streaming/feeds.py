@@ -29,24 +29,30 @@ def folder_sources(inputs: InputFolder) -> list[FeedSource]:
     ]
 
 
-def feed_stream(spark: SparkSession, source: FeedSource, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New rows of one feed, tagged with its number."""
+def feed_stream(
+    spark: SparkSession, source: FeedSource, max_files_per_trigger: int | None = None, with_file: bool = False
+) -> DataFrame:
+    """New rows of one feed, tagged with its number and, if wanted, the ``source_file`` they came in."""
     reader = spark.readStream.schema(READING_SCHEMA)
     if source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    file = [F.col("_metadata.file_path").alias("source_file")] if with_file else []
     return reader.parquet(source.path).select(
-        F.lit(source.feed).cast("int").alias("feed"), *READING_COLUMNS
+        F.lit(source.feed).cast("int").alias("feed"), *READING_COLUMNS, *file
     )
 
 
 def feeds_stream(
-    spark: SparkSession, sources: Sequence[FeedSource], max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    sources: Sequence[FeedSource],
+    max_files_per_trigger: int | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """All feeds as one stream, so one query (and one checkpoint) serves them all."""
     return reduce(
-        DataFrame.unionByName, [feed_stream(spark, s, max_files_per_trigger) for s in sources]
+        DataFrame.unionByName, [feed_stream(spark, s, max_files_per_trigger, with_file) for s in sources]
     )
 
 

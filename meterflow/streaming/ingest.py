@@ -6,8 +6,8 @@ watermark applies. Each micro-batch is merged per cell into the date
 partitions it touches (see ``meterflow.operators.upsert``). The merge is
 idempotent, so a micro-batch replayed after a failure, or a full replay from a
 new checkpoint, leaves the same state. Rows that cannot be keyed go to a
-quarantine table partitioned by batch id, which a replay overwrites rather
-than duplicates.
+quarantine table partitioned by the file they came in. A file is always read as
+a whole, so a replay writes its partition anew and no other file's rows change.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from meterflow.streaming.feeds import FeedSource, feeds_stream
 QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("feed", T.IntegerType())]
     + list(READING_SCHEMA.fields)
-    + [T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType())]
+    + [T.StructField("reason", T.StringType()), T.StructField("source", T.StringType())]
 )
 
 
@@ -37,19 +37,18 @@ def create_targets(spark: SparkSession, state_table: str, quarantine_table: str)
     """Create the state and quarantine tables when absent."""
     empty = spark.createDataFrame([], READING_SCHEMA)
     create_table(spark, state_table, upsert_latest(empty).schema, ["reading_date"])
-    create_table(spark, quarantine_table, QUARANTINE_SCHEMA, ["batch_id"])
+    create_table(spark, quarantine_table, QUARANTINE_SCHEMA, ["source"])
 
 
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
-    batch_id: int,
     state_table: str,
     quarantine_table: str,
 ) -> list[date]:
     """Quarantine unkeyable rows and merge the rest into the state; returns touched dates."""
     good, bad = split_keyable(batch)
-    rejected = bad.select("feed", *READING_COLUMNS, "reason", F.lit(batch_id).cast("long").alias("batch_id"))
+    rejected = bad.select("feed", *READING_COLUMNS, "reason", F.md5(F.col("source_file").cast("binary")).alias("source"))
     if not rejected.isEmpty():
         rejected.write.insertInto(quarantine_table, overwrite=True)
     return merge_into_state(spark, state_table, good.select(*READING_COLUMNS))
@@ -80,14 +79,14 @@ def ingest_feeds(
         session = batch_df.sparkSession
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = merge_batch(session, batch, batch_id, state_table, quarantine_table)
+            touched = merge_batch(session, batch, state_table, quarantine_table)
             if after_batch is not None and touched:
                 after_batch(session, touched)
         finally:
             batch.unpersist()
 
     query = (
-        feeds_stream(spark, sources, max_files_per_trigger)
+        feeds_stream(spark, sources, max_files_per_trigger, with_file=True)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

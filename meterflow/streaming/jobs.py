@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,20 @@ from meterflow.plans.dimensions import sync_snapshots
 from meterflow.plans.pipeline import PipelineTables, refresh_dates
 from meterflow.schemas import DAILY_COLUMNS, READING_COLUMNS, TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.tables import new_workspace
-from meterflow.streaming.feeds import folder_sources, scan_feeds
+from meterflow.sources.tables import Workspace, new_workspace
+from meterflow.streaming.feeds import FeedSource, folder_sources, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
 
 
+#: Files of each feed that one micro-batch takes at most, so a backlog is worked off in steps.
+FILES_PER_BATCH = 32
+
+
 def stream_scan_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed row exactly once, tagged with its feed, read incrementally."""
     ws = new_workspace(spark, "feed_scan")
     sink = ws.path("feed_rows")
-    scan_feeds(spark, folder_sources(InputFolder(folder)), sink, ws.path("feed_rows_checkpoint"))
+    scan_feeds(spark, folder_sources(InputFolder(folder)), sink, ws.path("feed_rows_checkpoint"), FILES_PER_BATCH)
     return spark.read.parquet(sink).select("feed", *READING_COLUMNS)
 
 
@@ -34,6 +39,7 @@ def ingest_reading_streams(spark: SparkSession, folder: str) -> DataFrame:
         state,
         ws.table("quarantined_readings"),
         ws.path("iot_scd_checkpoint"),
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     return read_state(spark, state)
 
@@ -46,6 +52,17 @@ def continuous_meter_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = InputFolder(folder)
     ws = new_workspace(spark, "continuous")
+    return refresh_continuously(spark, ws, inputs, folder_sources(inputs))
+
+
+def refresh_continuously(
+    spark: SparkSession,
+    ws: Workspace,
+    inputs: InputFolder,
+    sources: Sequence[FeedSource],
+    max_files_per_trigger: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Work off what ``sources`` hold since the last call on ``ws``; returns the stored daily rollup."""
     topology_table = sync_snapshots(spark, ws, inputs.topology_snapshots(spark))
     tables = PipelineTables(
         ws.table("iot_scd"), topology_table, ws.table("iot_scd_joined"),
@@ -58,11 +75,12 @@ def continuous_meter_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     ingest_feeds(
         spark,
-        folder_sources(inputs),
+        sources,
         tables.state,
         ws.table("quarantined_readings"),
         ws.path("iot_scd_checkpoint"),
         after_batch=refresh,
+        max_files_per_trigger=max_files_per_trigger,
     )
     for table in (tables.enriched, tables.hourly, tables.daily, tables.region):
         spark.catalog.refreshTable(table)

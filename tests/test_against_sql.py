@@ -14,6 +14,7 @@ CASES = {
     "upsert_latest_readings": (sj.upsert_latest_readings, sj.UPSERT_LATEST_READINGS_SQL),
     "channel_view": (sj.channel_view, sj.CHANNEL_VIEW_SQL),
     "quarantine_bad_readings": (sj.quarantine_bad_readings, sj.QUARANTINE_BAD_READINGS_SQL),
+    "land_reading_windows": (sj.land_reading_windows, sj.READINGS_SQL),
     "dedupe_raw_readings": (sj.dedupe_raw_readings, sj.DEDUPE_RAW_READINGS_SQL),
     "corrected_reading_keys": (sj.corrected_reading_keys, sj.CORRECTED_READING_KEYS_SQL),
     "channel_daily_totals": (sj.channel_daily_totals, sj.CHANNEL_DAILY_TOTALS_SQL),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -17,22 +15,15 @@ from meterflow.sources.tables import create_table, new_workspace, replace_partit
 TARGET = 24 * 1024
 
 
-def _location(spark, table):
-    row = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    return row[1].replace("file:", "")
-
-
 def _ranges(spark, table, column):
     out = []
-    for dirpath, _, names in os.walk(_location(spark, table)):
-        for n in names:
-            if n.endswith(".parquet"):
-                meta = pq.ParquetFile(os.path.join(dirpath, n)).metadata
-                idx = meta.schema.names.index(column)
-                stats = [meta.row_group(i).column(idx).statistics for i in range(meta.num_row_groups)]
-                stats = [s for s in stats if s is not None and s.has_min_max]
-                if stats:
-                    out.append((min(s.min for s in stats), max(s.max for s in stats)))
+    for (path,) in spark.table(table).select("_metadata.file_path").distinct().collect():
+        meta = pq.ParquetFile(path.removeprefix("file:").replace("///", "/")).metadata
+        idx = meta.schema.names.index(column)
+        stats = [meta.row_group(i).column(idx).statistics for i in range(meta.num_row_groups)]
+        stats = [s for s in stats if s is not None and s.has_min_max]
+        if stats:
+            out.append((min(s.min for s in stats), max(s.max for s in stats)))
     return out
 
 

@@ -7,11 +7,13 @@ import tempfile
 
 from meterflow.operators.upsert import public_state, upsert_latest
 from meterflow.plans.common import read_state
+from meterflow.plans.enrich_jobs import rollup_daily
 from meterflow.schemas import READING_COLUMNS
 from meterflow.sources.inputs import InputFolder
 from meterflow.sources.tables import new_workspace
 from meterflow.streaming.feeds import FeedSource, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
+from meterflow.streaming.jobs import refresh_continuously
 from tests.helpers import rows_of
 
 
@@ -51,11 +53,12 @@ def test_restart_picks_up_new_files_and_replay_changes_nothing(spark, small):
     ingest_feeds(spark, sources, state, quarantine, ckpt, max_files_per_trigger=1)
     want = rows_of(public_state(upsert_latest(InputFolder(small).readings(spark))))
     assert rows_of(read_state(spark, state)) == want
-    quarantined = spark.table(quarantine).count()
+    quarantined = rows_of(spark.table(quarantine))
+    assert quarantined
     # A replay of every file from a new checkpoint leaves state and quarantine unchanged.
     ingest_feeds(spark, sources, state, quarantine, ws.path("ckpt2"))
     assert rows_of(read_state(spark, state)) == want
-    assert spark.table(quarantine).count() >= quarantined
+    assert rows_of(spark.table(quarantine)) == quarantined
 
 
 def test_stream_scan_reads_each_row_once(spark, small):
@@ -67,3 +70,19 @@ def test_stream_scan_reads_each_row_once(spark, small):
     scan_feeds(spark, sources, sink, ckpt)
     got = rows_of(spark.read.parquet(sink).select("feed", *READING_COLUMNS))
     assert got == rows_of(inputs.readings(spark))
+
+
+def test_continuous_refresh_over_several_batches_and_a_restart(spark, small, tmp_path):
+    inputs = InputFolder(small)
+    parts = _split_feed(spark, small, 1, str(tmp_path / "staged"), 3)
+    landing = tmp_path / "feed1"
+    landing.mkdir()
+    sources = [FeedSource(1, str(landing))] + [FeedSource(n, small, f"meter_readings_{n}.parquet") for n in (2, 3)]
+    ws = new_workspace(spark, "test_continuous")
+    for batch in (parts[:2], parts[2:]):
+        for part in batch:
+            for name in os.listdir(part):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(part, name), landing / f"{os.path.basename(part)}-{name}")
+        daily = refresh_continuously(spark, ws, inputs, sources, max_files_per_trigger=1)
+    assert rows_of(daily) == rows_of(rollup_daily(spark, small))
