@@ -14,11 +14,15 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-from .common import MEMO_ENTRIES
-
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_PUNCTUATION = r"!-/:-@\[-^`{-~"
+#: White space and a word, up to the first ASCII sign that follows a letter: no token spans that place.
+_SPACED_WORD = re.compile(
+    rf"[{WHITE_SPACE}]*\w++(?:(?<=[A-Za-z])(?=[{_PUNCTUATION}])|[^{WHITE_SPACE}]*+)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+)
+#: Words an encoder remembers before it starts afresh; about 200 MB.
+REMEMBERED = 1_000_000
 
 
 def bare_words(text: bytes) -> list[bytes]:
@@ -27,7 +31,7 @@ def bare_words(text: bytes) -> list[bytes]:
 
 
 def spaced_words(text: bytes) -> list[str]:
-    """Words with the white space before them, for a tokenizer that keeps it."""
+    """Words with the white space before them and the signs after them, for a tokenizer that keeps white space."""
     return _SPACED_WORD.findall(text.decode("utf-8", "replace"))
 
 
@@ -69,7 +73,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``. A null text has only that one."""
-        if len(self._slots) > MEMO_ENTRIES:
+        if len(self._slots) > REMEMBERED:
             self._forget()
         slots, bounds = [], [0]
         for text in texts:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from meterflow.llm.common import tokenizer_json
 from meterflow.llm.packing import pack_documents, piece_lengths
 from meterflow.llm.sharding import best_fit_decreasing, shard_documents
+from meterflow.llm.tokens import Encoder, spaced_words
 from meterflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
 DOCS = "doc_id long, text string, size string"
@@ -53,6 +54,14 @@ def test_packed_pieces_hold_every_id_once(spark, docs):
     assert padding < 0.01 * sum(map(len, want.values()))
 
 
+def test_words_have_the_ids_of_running_text():
+    rng = random.Random(2)
+    parts = ["a", "B", "é", "don't", "'s", "'", "''", "_", "7", "½", "²", ",", ".", "<|", "-", "\u0301", " ", "  ", "\n", "\u00a0", "漢"]
+    rows = [(i, "".join(rng.choices(parts, k=12)), "") for i in range(3000)]
+    found = Encoder(tokenizer_json("byte_bpe_50k.json"), spaced_words).encode([t.encode() for _, t, _ in rows], 0)
+    assert {i: ids.tolist() for i, ids in enumerate(found)} == _encoded("byte_bpe_50k.json", rows, 0)
+
+
 def test_cuts_fill_bins():
     for n in range(1, 5000):
         lengths = piece_lengths(n, 2048, 16)
