@@ -4,8 +4,8 @@ Two fixed permutations of the 32-bit integers give all signature coordinates:
 shingles pass the first once; coordinate ``k`` shifts the result by ``k`` around
 the circle, applies the second and takes the minimum. Documents that agree in
 all coordinates of a band form a bucket. Buckets only say who might be linked:
-documents joined through buckets make a family, and inside a family each pair is
-compared on the full shingle sets, so the result has no false links.
+documents joined through buckets make a family, and links inside a family are
+confirmed on the full shingle sets, so the result has no false links.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .common import WordHashes, mix64, stored
 from .components import components
 
-#: Documents compared at once; larger families are compared block against block.
+#: Documents compared at once; what is left to compare in larger families is compared block against block.
 BLOCK = 1024
 
 
@@ -179,9 +179,9 @@ def near_duplicates(
         .distinct()
     )
     leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    near = buckets.join(leaders.where("leader < last"), "bucket").select("id", "leader")
+    near = stored(buckets.join(leaders.where("leader < last"), "bucket").select("id", "leader").distinct())
     families = components(near)
-    links = _links_within(families.join(nodes, "node"), texts, shingle_words, similarity)
+    links = _links_within(stored(families.join(nodes, "node")), near, texts, shingle_words, similarity)
     roots = components(links)
     named = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return sketches.join(named, "digest", "left").select(
@@ -194,45 +194,116 @@ def near_duplicates(
     )
 
 
-def _links_within(families: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
+def _star_links(members: DataFrame, near: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Verified links (``a``, ``b``) between documents and the earliest leader of their buckets.
+
+    A leader's followers are dealt into runs of about a block, each with a copy of the leader.
+    """
+    followers = near.where("leader < id").groupBy(F.col("id").alias("node")).agg(F.min("leader").alias("leader"))
+    followers = stored(members.select("node", "digest").join(followers, "node"))
+    runs = followers.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("runs"))
+    leaders = members.join(runs, members["node"] == runs["leader"]).select(
+        "node", "digest", "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)).alias("run")
+    )
+    dealt = followers.join(runs, "leader").select(
+        "node", "digest", "leader", F.pmod(F.xxhash64("node"), F.col("runs")).alias("run")
+    )
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, ids = _own_sets(rows, size)
+        leader = int(rows["leader"].iloc[0])
+        first = sets[ids.index(leader)]
+        found = []
+        for i, each in zip(ids, sets, strict=True):
+            shared = len(np.intersect1d(first, each, assume_unique=True))
+            if i != leader and 100 * shared >= similarity * (len(first) + len(each) - shared):
+                found.append(i)
+        return pd.DataFrame({"a": found, "b": [leader] * len(found)}, dtype="int64")
+
+    return (
+        texts.join(leaders.union(dealt), texts["id"] == F.col("node"))
+        .select("node", "digest", "text", "leader", "run")
+        .groupBy("leader", "run")
+        .applyInPandas(link, "a long, b long")
+    )
+
+
+def _own_sets(rows: pd.DataFrame, size: int) -> tuple[list[np.ndarray], list[int]]:
+    """Shingle sets and nodes of ``rows``, without texts of other rows that share a node's id."""
+    hashes = WordHashes()
+    sets, ids = [], []
+    for node, digest, text in zip(rows["node"], rows["digest"], rows["text"], strict=True):
+        found = shingles(text, size, hashes)
+        if xxhash.xxh3_128_digest(found.tobytes()) == bytes(digest):
+            sets.append(found)
+            ids.append(node)
+    return sets, ids
+
+
+def _links_within(families: DataFrame, near: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
     """Verified links that connect each family's documents.
 
-    Small families share a task. A family of more than a block is dealt into
-    blocks, and each pair of blocks is a task of its own, so no task holds more
-    than about two blocks however large the family is.
+    Small families share a task. In a family of more than a block, documents are first
+    compared with their leaders only. Those that this joins to the family's largest part, its
+    core, needn't be compared with each other. The others are compared with all, block
+    against block, so a task holds about two blocks however large the family is,
+    and a large group of copies costs no more than its size.
     """
-    sizes = stored(
-        families.groupBy("root").count().select("root", F.ceil(F.col("count") / BLOCK).alias("blocks"), "count")
+    sizes = stored(families.groupBy("root").count())
+    small = sizes.where(F.col("count") <= BLOCK).agg(F.sum("count")).first()[0] or 0
+    large = stored(families.join(sizes.where(F.col("count") > BLOCK), "root", "left_semi"))
+    stars = stored(_star_links(large, near, texts, size, similarity))
+    parts = stored(
+        large.join(components(stars).toDF("node", "part"), "node", "left").select(
+            "node", "root", F.coalesce("part", "node").alias("part")
+        )
     )
-    small = sizes.where("blocks = 1").agg(F.sum("count")).first()[0] or 0
-    lots = small // BLOCK + 1
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = families.join(sizes, "root").select(
-        "node",
-        "digest",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(lots))).otherwise(F.col("root")).alias("family"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
-        mine.alias("mine"),
-        (F.col("blocks") == 1).alias("small"),
+    cores = (
+        parts.groupBy("root", "part")
+        .count()
+        .groupBy("root")
+        .agg(F.max(F.struct("count", "part")).alias("core"))
+        .select("root", "core.part", F.col("core.count").alias("settled"))
     )
-    dealt = dealt.select(
-        "node", "digest", "small", "family", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two")
+    blocks = stored(
+        sizes.join(cores, "root", "left").select(
+            "root",
+            "part",
+            (F.col("count") <= BLOCK).alias("small"),
+            F.coalesce(F.ceil(F.col("settled") / BLOCK), F.lit(0).cast("long")).alias("core_blocks"),
+            F.ceil((F.col("count") - F.coalesce("settled", F.lit(0))) / BLOCK).alias("other_blocks"),
+        )
+    ).where("other_blocks > 0")
+    in_core = parts.join(blocks.select("root", "part"), ["root", "part"], "left_semi")
+    in_core = in_core.select("node", F.lit(True).alias("core")).distinct()  # repeated ids are one node
+    n_core, n_other = F.col("core_blocks"), F.col("other_blocks")
+    draw = F.xxhash64("node")
+    lots = small // BLOCK + 1
+    dealt = (
+        families.join(blocks, "root")
+        .join(in_core, "node", "left")
+        .select(
+            "node",
+            "digest",
+            "small",
+            F.when(F.col("small"), F.pmod(F.xxhash64("root"), F.lit(lots))).otherwise(F.col("root")).alias("family"),
+            F.when(F.col("core"), F.pmod(draw, n_core)).otherwise(n_core + F.pmod(draw, n_other)).alias("mine"),
+            F.explode(
+                F.sequence(F.when(F.col("core"), n_core).otherwise(F.lit(0).cast("long")), n_core + n_other - 1)
+            ).alias("other"),
+        )
+        .select("node", "digest", "small", "family", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"))
     )
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets, ids = [], []
-        for node, digest, text in zip(rows["node"], rows["digest"], rows["text"], strict=True):
-            found = shingles(text, size, hashes)
-            if xxhash.xxh3_128_digest(found.tobytes()) == bytes(digest):  # another row may share the id
-                sets.append(found)
-                ids.append(node)
+        sets, ids = _own_sets(rows, size)
         pairs = linked_pairs(sets, similarity)
         return pd.DataFrame({"a": [ids[i] for i, _ in pairs], "b": [ids[j] for _, j in pairs]}, dtype="int64")
 
-    return (
+    compared = (
         texts.join(dealt, texts["id"] == dealt["node"])
         .select("node", "digest", "text", "small", "family", "one", "two")
         .groupBy("small", "family", "one", "two")
         .applyInPandas(link, "a long, b long")
     )
+    return compared.union(stars)

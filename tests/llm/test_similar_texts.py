@@ -67,6 +67,15 @@ def test_large_family_is_compared_block_against_block(spark, monkeypatch, texts)
     assert found == _groups(texts, 4, 80)
 
 
+def test_near_copies_of_one_text_are_compared_with_their_leader_only(spark, monkeypatch):
+    monkeypatch.setattr("meterflow.llm.minhash.BLOCK", 10)
+    monkeypatch.setattr("meterflow.llm.minhash.linked_pairs", lambda sets, similarity: 1 / 0)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[:i], "x", *base[i + 1 :]]), "") for i in range(100)]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 100
+
+
 def test_null_ids_and_repeated_rows_of_near_duplicates(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(3, text, ""), (3, text, ""), (None, text, ""), (2, text, ""), (2, "other words", "")], DOCS)
