@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import Encoder, bare_words
+from .tokens import bare_words, worker_encoder
 
 _SCHEMA = pa.schema(
     [
@@ -116,7 +116,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, bare_words)
+        encoder = worker_encoder(tokenizer, bare_words)
         bins = _Bins(capacity, slack, TaskContext.get().partitionId() << 33)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -62,7 +63,7 @@ class Encoder:
         self._counts = np.empty(0, np.int64)
 
     def _learn(self) -> None:
-        words, self._slots.new = self._slots.new, []
+        words = self._slots.new
         if not words:
             return
         text = [w if isinstance(w, str) else w.decode("utf-8", "replace") for w in words]
@@ -70,6 +71,7 @@ class Encoder:
         of_word = np.array(found.word_ids, np.int64)
         self._ids = np.concatenate([self._ids, np.array(found.ids, np.uint32)])
         self._counts = np.concatenate([self._counts, np.bincount(of_word, minlength=len(words))])
+        self._slots.new = []
 
     def encode(self, texts: list[bytes | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``. A null text has only that one."""
@@ -90,3 +92,9 @@ class Encoder:
         ids = self._ids[np.repeat(first - before[:-1], counts) + np.arange(before[-1])]
         end = np.array([end_id], np.uint32)
         return [np.concatenate([ids[before[a] : before[b]], end]) for a, b in zip(bounds, bounds[1:], strict=False)]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, split: Callable[[bytes], list]) -> Encoder:
+    """The encoder of this Python worker. Spark reuses its workers, so a task knows the words of those before it."""
+    return Encoder(definition, split)

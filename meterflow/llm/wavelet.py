@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import Encoder, spaced_words
+from .tokens import spaced_words, worker_encoder
 
 #: Bits between two entries of a plane's rank directory.
 STEP = 512
@@ -161,7 +161,7 @@ def write_token_shards(
     )
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, spaced_words)
+        encoder = worker_encoder(tokenizer, spaced_words)
         number = TaskContext.get().partitionId() << 33
         ids: list = []
         texts: list[np.ndarray] = []
