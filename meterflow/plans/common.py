@@ -21,7 +21,6 @@ from meterflow.sources.tables import (
 )
 
 STATE_CLUSTER = ["reading_timestamp", "meter_id"]
-ENRICHED_CLUSTER = ["reading_hour", "reading_timestamp", "meter_id", "region"]
 HOURLY_CLUSTER = ["reading_hour", "meter_id"]
 DAILY_CLUSTER = ["meter_id"]
 REGION_CLUSTER = ["reading_timestamp", "region"]

@@ -41,18 +41,13 @@ from meterflow.schemas import (
 )
 from meterflow.sources.inputs import InputFolder, snapshot_ids, snapshot_rows
 from meterflow.sources.layout import (
+    TARGET_FILE_BYTES,
     clustered_files,
+    enriched_order,
     files_for_bytes,
-    hour_rank,
-    interleave,
-    quantile_bounds,
-    rank_by_bounds,
     stored_bytes,
-    text_bounds,
-    time_of_day_rank,
-    TARGET_FILE_BYTES,
 )
-from meterflow.sources.tables import new_workspace, partition_dates, replace_partitions
+from meterflow.sources.tables import Workspace, drop_workspace, new_workspace, partition_dates, replace_partitions
 
 LATEST_TOPOLOGY_SQL = """
 SELECT DISTINCT meter_id, starting_timestamp, ending_timestamp, region, update_timestamp
@@ -184,10 +179,9 @@ GROUP BY meter_id, reading_date
 """
 
 
-def _enriched(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
-    """Enriched rows over a freshly stored state."""
+def _enriched(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
+    """Enriched rows over a state freshly stored in ``ws``."""
     inputs = InputFolder(folder)
-    ws = new_workspace(spark, purpose)
     state = store_state(spark, ws, inputs.readings(spark))
     return enriched_for(spark, state, inputs.multipliers(spark), latest_topology(spark, inputs))
 
@@ -208,9 +202,10 @@ def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_rollup(spark: SparkSession, folder: str, purpose: str, build, cluster, columns) -> DataFrame:
-    enriched = _enriched(spark, folder, purpose)
-    table = f"{new_workspace(spark, f'{purpose}_out').database}.{purpose}"
-    write_partitioned(spark, table, build(enriched), cluster)
+    scratch = new_workspace(spark, f"{purpose}_state")
+    table = new_workspace(spark, purpose).table(purpose)
+    write_partitioned(spark, table, build(_enriched(spark, folder, scratch)), cluster)
+    drop_workspace(scratch)
     return spark.table(table).select(*columns)
 
 
@@ -233,7 +228,7 @@ def rollup_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily readings and sums per exact region text, for regional load reporting."""
-    totals = region_totals(_enriched(spark, folder, "region_daily"))
+    totals = region_totals(_enriched(spark, folder, new_workspace(spark, "region_daily")))
     return totals.select("reading_date", "region", "readings", "value_sum", "value_multiplier_sum")
 
 
@@ -415,14 +410,6 @@ def zorder_rewrite(spark: SparkSession, table: str, target_file_bytes: int = TAR
     files = files_for_bytes(stored_bytes(current), target_file_bytes)
     if not files:
         return
-    bounds = quantile_bounds(current, "meter_id")
-    key = interleave(
-        [
-            hour_rank("reading_hour"),
-            time_of_day_rank("reading_timestamp"),
-            rank_by_bounds(F.col("meter_id"), bounds),
-            rank_by_bounds(F.col("region"), text_bounds(current, "region")),
-        ]
-    )
+    key = enriched_order(current, current)
     rewritten = clustered_files(spark.table(table), "reading_date", [key], files)
     replace_partitions(rewritten, table)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import utc_date
 from meterflow.operators.enrich import usable_intervals
 from meterflow.plans.common import (
-    ENRICHED_CLUSTER,
     enriched_for,
     store_rollups,
     store_state,
@@ -30,7 +29,8 @@ from meterflow.plans.common import (
 from meterflow.plans.dimensions import sync_snapshots
 from meterflow.schemas import TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.tables import Workspace
+from meterflow.sources.layout import enriched_order
+from meterflow.sources.tables import Workspace, date_filter
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,13 @@ def store_enriched(
     dates: list[date] | None = None,
 ) -> list[date]:
     """(Re)write the enriched table for the given dates, or all of them.
+
+    Rows are clustered on hour, instant, meter and region together, so a filter on any of them skips files.
     """
     enriched = enriched_for(spark, state_table, multipliers, topology, dates)
-    return write_partitioned(spark, table, enriched, ENRICHED_CLUSTER, dates)
+    state = spark.table(state_table)
+    meters = state if dates is None else state.where(date_filter("reading_date", dates))
+    return write_partitioned(spark, table, enriched, [enriched_order(meters, topology)], dates)
 
 
 def refresh_all(

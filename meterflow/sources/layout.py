@@ -30,12 +30,14 @@ def clustered(df: DataFrame, partition_col: str | None, cluster_by: Sequence[Col
     """Range-partition on (partition column, cluster key) and sort within tasks.
 
     The number of tasks follows ``spark.sql.shuffle.partitions`` and adaptive
-    execution coalesces small ones, so each file nears the advisory size.
+    execution coalesces small ones, so each file nears the advisory size. Computed
+    keys are worked out once for each row, not at every comparison.
     """
-    keys = ([F.col(partition_col)] if partition_col else []) + [
-        F.col(c) if isinstance(c, str) else c for c in cluster_by
+    computed = {f"_key_{i}": c for i, c in enumerate(cluster_by) if not isinstance(c, str)}
+    keys = ([partition_col] if partition_col else []) + [
+        c if isinstance(c, str) else f"_key_{i}" for i, c in enumerate(cluster_by)
     ]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.withColumns(computed).repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*computed)
 
 
 def clustered_files(
@@ -151,6 +153,21 @@ def quantile_bounds(df: DataFrame, column: str, buckets: int = 256, error: float
     return [b for b in df.approxQuantile(column, probs, error) if b is not None]
 
 
+def enriched_order(meters: DataFrame, regions: DataFrame) -> Column:
+    """Z-order of enriched readings on hour, instant, meter and region.
+
+    Meters are ranked by quantiles of ``meters.meter_id`` and regions by the names in ``regions``.
+    """
+    return interleave(
+        [
+            hour_rank("reading_hour"),
+            time_of_day_rank("reading_timestamp"),
+            rank_by_bounds(F.col("meter_id"), quantile_bounds(meters, "meter_id")),
+            rank_by_bounds(F.col("region"), text_bounds(regions, "region")),
+        ]
+    )
+
+
 def text_bounds(df: DataFrame, column: str, buckets: int = 256, sample: int = 10_000) -> list[str]:
     """Bounds that part the distinct texts of a column into ``buckets``, from at most ``sample`` of them."""
     names = df.select(column).where(F.col(column).isNotNull()).distinct()

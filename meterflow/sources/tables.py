@@ -79,6 +79,11 @@ def new_workspace(spark: SparkSession, purpose: str) -> Workspace:
     return open_workspace(spark, f"meterflow_{purpose}_{uuid.uuid4().hex[:12]}")
 
 
+def drop_workspace(ws: Workspace) -> None:
+    """Remove a namespace from ``new_workspace`` with all its tables, once nothing reads them any more."""
+    ws.spark.sql(f"DROP DATABASE {quote(ws.database)} CASCADE")
+
+
 def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.plans.common import store_state
 from meterflow.plans.enrich_jobs import zorder_rewrite
-from meterflow.plans.pipeline import store_enriched
+from meterflow.plans.pipeline import refresh_all, store_enriched
 from meterflow.sources.inputs import InputFolder, latest_snapshot
 from meterflow.sources.layout import clustered_files, files_for_bytes, stored_bytes
 from meterflow.sources.tables import create_table, new_workspace, replace_partitions
@@ -15,9 +15,9 @@ from meterflow.sources.tables import create_table, new_workspace, replace_partit
 TARGET = 24 * 1024
 
 
-def _ranges(spark, table, column):
+def _ranges(spark, table, column, rows="true"):
     out = []
-    for (path,) in spark.table(table).select("_metadata.file_path").distinct().collect():
+    for (path,) in spark.table(table).where(rows).select("_metadata.file_path").distinct().collect():
         meta = pq.ParquetFile(path.removeprefix("file:").replace("///", "/")).metadata
         idx = meta.schema.names.index(column)
         stats = [meta.row_group(i).column(idx).statistics for i in range(meta.num_row_groups)]
@@ -65,3 +65,18 @@ def test_zorder_beats_single_column_sorts(spark, small):
     z = sum(_touched([(lo.replace(tzinfo=None), hi.replace(tzinfo=None)) for lo, hi in z_time], t) for t in norm)
     m = sum(_touched([(lo.replace(tzinfo=None), hi.replace(tzinfo=None)) for lo, hi in m_time], t) for t in norm)
     assert z < m
+
+
+def test_a_full_refresh_lets_a_meter_filter_skip_files(spark, small):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        table = refresh_all(spark, new_workspace(spark, "test_refresh"), InputFolder(small)).enriched
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = spark.table(table).where("reading_date = '2024-03-05'")
+    files = _ranges(spark, table, "meter_id", "reading_date = '2024-03-05'")
+    meters = [r[0] for r in rows.select("meter_id").distinct().collect()]
+    assert len(files) >= 4
+    assert sum(_touched(files, m) for m in meters) < 0.8 * len(files) * len(meters)
