@@ -90,6 +90,13 @@ FROM ({READINGS_SQL})
 WHERE meter_id IS NULL OR reading_timestamp IS NULL
 """
 
+# Every message as it first arrived.
+LAND_READING_MESSAGES_SQL = """
+SELECT message_id, meter_id, reading_timestamp, reading_value, reading_type, arrival_timestamp
+FROM reading_messages
+QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY arrival_timestamp) = 1
+"""
+
 DEDUPE_RAW_READINGS_SQL = f"""
 SELECT meter_id, reading_timestamp, reading_value, reading_type, arrival_timestamp, count(*) AS copies
 FROM ({READINGS_SQL})
@@ -189,6 +196,26 @@ def land_reading_windows(spark: SparkSession, folder: str, hours: int = 12) -> D
     return spark.table(table)
 
 
+def land_reading_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the gateway's loads one by one, each message once however often it was sent."""
+    table = new_workspace(spark, "messages").table("landed_messages")
+    land_messages(spark, InputFolder(folder).messages(spark), table)
+    return spark.table(table)
+
+
+def land_messages(spark: SparkSession, messages: DataFrame, table: str) -> None:
+    """Append each load, in order of arrival, to ``table``, which the first one creates.
+
+    Messages whose number has landed before are left out, so after a stop the
+    same loads can simply be landed again.
+    """
+    create_table(spark, table, messages.schema)
+    arrival = F.col("arrival_timestamp")
+    for (micros,) in messages.select(F.unix_micros(arrival).alias("at")).distinct().orderBy("at").collect():
+        load = messages.where(arrival == F.timestamp_micros(F.lit(micros))).dropDuplicates(["message_id"])
+        append_rows(load.join(spark.table(table).select("message_id"), "message_id", "left_anti"), table)
+
+
 def dedupe_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated raw rows across all feeds collapsed to one, with their copy count."""
     readings = InputFolder(folder).readings(spark).select(*READING_COLUMNS)

@@ -39,6 +39,7 @@ TOPOLOGY_COLUMNS = [
     "region",
     "update_timestamp",
 ]
+MESSAGE_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()), *READING_SCHEMA.fields])
 TOPOLOGY_SNAPSHOT_SCHEMA = T.StructType(
     [
         T.StructField("meter_id", T.LongType()),

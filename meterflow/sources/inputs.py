@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.schemas import (
     INTERVAL_CUT_SCHEMA,
+    MESSAGE_SCHEMA,
     MULTIPLIER_SCHEMA,
     READING_COLUMNS,
     READING_SCHEMA,
@@ -62,6 +63,10 @@ class InputFolder:
         chosen = tuple(feeds) if feeds is not None else self.feeds
         return tag_and_union({n: self.feed(spark, n) for n in chosen})
 
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """Readings relayed by the gateway that numbers its messages."""
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path("reading_messages"))
+
     def multipliers(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MULTIPLIER_SCHEMA).parquet(self.path("meter_multipliers"))
 

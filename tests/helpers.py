@@ -14,6 +14,7 @@ TABLES = [
     "multiplier_updates",
     "meter_topology_snapshots",
     "interval_cuts",
+    "reading_messages",
 ]
 
 

@@ -15,6 +15,7 @@ CASES = {
     "channel_view": (sj.channel_view, sj.CHANNEL_VIEW_SQL),
     "quarantine_bad_readings": (sj.quarantine_bad_readings, sj.QUARANTINE_BAD_READINGS_SQL),
     "land_reading_windows": (sj.land_reading_windows, sj.READINGS_SQL),
+    "land_reading_messages": (sj.land_reading_messages, sj.LAND_READING_MESSAGES_SQL),
     "dedupe_raw_readings": (sj.dedupe_raw_readings, sj.DEDUPE_RAW_READINGS_SQL),
     "corrected_reading_keys": (sj.corrected_reading_keys, sj.CORRECTED_READING_KEYS_SQL),
     "channel_daily_totals": (sj.channel_daily_totals, sj.CHANNEL_DAILY_TOTALS_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.plans import dimension_jobs, enrich_jobs, profile_jobs, state_jobs
 from meterflow.plans.dimensions import sync_snapshots
-from meterflow.schemas import MULTIPLIER_SCHEMA, READING_SCHEMA, TOPOLOGY_SNAPSHOT_SCHEMA
+from meterflow.schemas import MESSAGE_SCHEMA, MULTIPLIER_SCHEMA, READING_SCHEMA, TOPOLOGY_SNAPSHOT_SCHEMA
 from meterflow.sources.inputs import InputFolder
 from meterflow.sources.tables import new_workspace, replace_partitions
 from tests.helpers import d, rows_of, ts
@@ -114,9 +114,26 @@ def test_snapshot_sync_resumes_where_it_stopped(spark, folder):
     assert rows_of(spark.table(f"{table}_applied").select("snapshot_id")) == [(1,), (2,)]
 
 
+def test_messages_land_once_and_a_second_run_adds_nothing(spark):
+    noon, midnight = ts("2024-03-04 12:00"), ts("2024-03-05 00:00")
+    sent = [
+        (1, 7, AT_MONDAY, 1.0, "A", noon),
+        (1, 7, AT_MONDAY, 1.0, "A", noon),
+        (2, None, AT_MONDAY, None, None, noon),
+        (1, 7, AT_MONDAY, 1.0, "A", midnight),
+        (3, 7, AT_MONDAY, 1.0, "A", midnight),
+    ]
+    messages = spark.createDataFrame(sent, MESSAGE_SCHEMA)
+    table = new_workspace(spark, "test_messages").table("landed")
+    for part in (messages.where("message_id < 3"), messages, messages):
+        state_jobs.land_messages(spark, part, table)
+    landed = spark.table(table).select("message_id", F.date_format("arrival_timestamp", "HH:mm"))
+    assert rows_of(landed) == [(1, "12:00"), (2, "12:00"), (3, "00:00")]
+
+
 def test_a_rollup_leaves_only_its_own_table(spark, folder):
     before = {b.name for b in spark.catalog.listDatabases()}
     found = enrich_jobs.rollup_daily(spark, folder)
     left = {b.name for b in spark.catalog.listDatabases()} - before
-    assert [t.name for b in left for t in spark.catalog.listTables(b)] == ["iot_day"]
+    assert [t.name for b in left for t in spark.catalog.listTables(b) if not t.isTemporary] == ["iot_day"]
     assert found.count() == 3
