@@ -113,19 +113,21 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Documents come in the order of their ids, nulls first. Lines end at \\n; their
     words are separated by ASCII white space and compared as they are. Lines of
-    fewer than ``least_words`` words stay. A line whose earlier neighbour is itself
-    removed goes too, so each chain of neighbours keeps its first line.
+    fewer than ``least_words`` words go only if all their words are the same, since
+    one edit can change what they say; lines without words stay. A line whose earlier
+    neighbour is itself removed goes too, so each chain of neighbours keeps its first line.
 
     Returns the input's columns with the remaining text, ``n_lines`` (lines before)
     and ``n_dropped``; columns of these names give way. Null stays null, with no
     lines. Rows that are equal in id and text count as one document and stay equal.
     """
     docs = docs.drop("n_lines", "n_dropped").withColumn("_row", F.xxhash64(id_col, text_col))
+    halves = F.when(F.size("words") >= least_words, _halves(F.col("words")))  # null: compared only as a whole
     lines = stored(
         docs.select(F.col(id_col).alias("id"), "_row", F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
         .select("id", "_row", "no", _words(F.col("line")).alias("words"))
-        .select("id", "_row", "no", F.size("words").alias("n"), F.xxhash64("words").alias("h"), _halves(F.col("words")).alias("halves"))
-    ).where(F.col("n") >= least_words)
+        .select("id", "_row", "no", F.size("words").alias("n"), F.xxhash64("words").alias("h"), halves.alias("halves"))
+    ).where("n > 0")
     distinct = stored(
         lines.groupBy("h")
         .agg(F.min(F.struct("id", "_row", "no", "halves")).alias("first"), F.count("*").alias("copies"))

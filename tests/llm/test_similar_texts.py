@@ -112,12 +112,11 @@ def test_repeated_lines_equal_brute_force(spark):
         rest = []
         for line in (text or "").split("\n"):
             w = line.split()
-            if len(w) >= 6 and any(_within_one_edit(w, e) for e in earlier):
+            repeated = w in earlier or (len(w) >= 6 and any(len(e) >= 6 and _within_one_edit(w, e) for e in earlier))
+            if w:
                 earlier.append(w)
-                continue
-            if len(w) >= 6:
-                earlier.append(w)
-            rest.append(line)
+            if not repeated:
+                rest.append(line)
         want[i] = None if text is None else "\n".join(rest)
     found = drop_repeated_lines(spark.createDataFrame(docs, DOCS).repartition(4))
     assert found.columns == ["doc_id", "text", "kept", "n_lines", "n_dropped"]
@@ -126,6 +125,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert sum(r.n_dropped for r in rows) > 20
 
 
+def test_short_lines_go_only_if_repeated_exactly(spark):
+    docs = [(1, "All rights reserved.\n\nfirst", ""), (2, "second\n\nAll  rights reserved.", ""), (3, "No rights reserved.", "")]
+    rows = drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: docs[0][1], 2: "second\n", 3: docs[2][1]}
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(3)
     items = [(k, " ".join(_words(rng, n))) for k, n in enumerate((25, 10, 4, 12, 1))] + [(9, None), (10, "!?"), (None, "w1 w2")]
