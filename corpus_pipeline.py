@@ -24,8 +24,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language: those without letters."""
-    found = identify_language(docs, learn_profiles(docs.where(~held_out())))
+    """Drop documents in no known language: those without letters.
+
+    Without labels to learn from no language is known, so every document with a letter stays.
+    """
+    profiles = learn_profiles(docs.where(~held_out()))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, profiles)
     return _only(docs, found.where(F.col("lang_pred") != UNKNOWN))
 
 
