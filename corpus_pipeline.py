@@ -18,9 +18,14 @@ from meterflow.llm.minhash import near_duplicates
 from meterflow.llm.packing import pack_documents
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells documents apart that have no id or share one."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` is in ``kept``."""
+    return keyed.join(kept.select("_row"), "_row", "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +36,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     profiles = learn_profiles(docs.where(~held_out()))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, profiles)
-    return _only(docs, found.where(F.col("lang_pred") != UNKNOWN))
+    keyed = _keyed(docs)
+    found = identify_language(keyed, profiles, id_col="_row")
+    return _only(keyed, found.where(F.col("lang_pred") != UNKNOWN)).select(docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +48,22 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near duplicates: the one with the smallest id, without an id only if none has one.
+
+    Of rows that are equal in id and text one is kept.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed, id_col="_row").select("_row", "component_id")
+    members = keyed.select("_row", "doc_id").distinct().join(groups.distinct(), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return _only(keyed, first.select("first._row")).dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
-    return _only(docs, find_contamination(docs, table(spark, folder, "benchmark")).where("not contaminated"))
+    keyed = _keyed(docs)
+    found = find_contamination(keyed, table(spark, folder, "benchmark"), id_col="_row")
+    return _only(keyed, found.where("not contaminated")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
