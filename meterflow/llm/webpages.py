@@ -23,12 +23,17 @@ from .labelled_pages import PAGES
 
 #: Elements that run on within a line of text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr br".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr br "
+    "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text isn't shown as text.
-HIDDEN = frozenset("script style head template noscript svg math object iframe canvas audio video".split())
+HIDDEN = frozenset("script style head template noscript svg annotation annotation-xml mphantom object iframe canvas audio video".split())
+#: The page itself. Text right inside of these is a block of its own.
+_PAGE = frozenset(("", "html", "body"))
+_PAGE_TRAITS = frozenset(("page", "tag html", "tag body"))
 #: An opening tag ends an open element of its group, as HTML lets authors leave out the end tag.
 _ENDS_ITSELF = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in g}
 _CONTAINS = frozenset("ul ol dl table tbody thead select article section div td th body".split())
@@ -43,9 +48,15 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
+_AFTER_VALUES = re.compile(r"""[\s"']""")
 _SPACE = re.compile(r"\s+")
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value, such as an address."""
+    return attributes.endswith("/") and "=" not in _AFTER_VALUES.split(attributes)[-1]
+
+
 @dataclass
 class Block:
     """A block element: its parent's place, its features and its amount of text."""
@@ -55,6 +66,7 @@ class Block:
     main: bool | None = None
     chars: int = 0
     linked: int = 0
+    loose: bool = False  # text right inside the page, outside any block element
 
     def features(self) -> list[str]:
         size = 0 if not self.chars else 1 + sum(self.chars > n for n in (20, 80, 250))
@@ -84,8 +96,9 @@ class _Tree:
             if markup[1]:
                 self._end_tag(tag)
                 continue
-            self._start_tag(tag, markup[3])
-            if tag in _RAW:
+            closed = _closes_itself(markup[3])
+            self._start_tag(tag, markup[3], closed)
+            if tag in _RAW and not closed:
                 end = _RAW[tag].search(html, at)
                 self._add_text(html[at : end.start() if end else len(html)])
                 self._end_tag(tag)
@@ -115,20 +128,23 @@ class _Tree:
                 return 0
         return 0
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
+    def _start_tag(self, tag: str, attributes: str, closed: bool) -> None:
         if tag in HIDDEN:
-            self._hidden += 1
+            self._hidden += not closed
+            return
         if tag == "body":
             self._hidden = 0
         if self._hidden:
             return
         if tag in INLINE:
-            self._links += tag == "a"
+            self._links += tag == "a" and not closed
             if tag in ("br", "img"):
                 self._parts.append(" ")
             return
         self._links = 0
         self._end_run()
+        if self._open[-1][0] == "#text":
+            self._leave(len(self._open) - 1)
         if tag in _ENDS_P and (depth := self._last(("p",), _CONTAINS)):
             self._leave(depth)
         if tag in _ENDS_ITSELF and (depth := self._last(_ENDS_ITSELF[tag], _CONTAINS - {"td", "th"})):
@@ -142,7 +158,7 @@ class _Tree:
         traits = list(dict.fromkeys(traits))
         parent = self._open[-1][1]
         self.blocks.append(Block(parent, traits, self.blocks[parent].main if mark is None else mark == "yes"))
-        if tag not in VOID:
+        if tag not in VOID and not closed:
             self._open.append((tag, len(self.blocks) - 1))
 
     def _end_tag(self, tag: str) -> None:
@@ -159,6 +175,10 @@ class _Tree:
         if self._hidden or not data:
             return
         data = unescape(data)
+        if self._open[-1][0] in _PAGE and any(map(str.isalnum, data)):  # signs alone only part other blocks
+            parent = self._open[-1][1]
+            self.blocks.append(Block(parent, [], self.blocks[parent].main, loose=True))
+            self._open.append(("#text", len(self.blocks) - 1))
         self._parts.append(data)
         if length := len(data.strip()):
             block = self.blocks[self._open[-1][1]]
@@ -178,10 +198,13 @@ class ContentModel:
 
     weights: dict[str, float] = field(default_factory=dict)
     child: tuple[tuple[float, float], tuple[float, float]] = ((0.9, 0.1), (0.1, 0.9))  # [parent][child]
+    share: float = 0.5  # of blocks that are main text
 
     def chances(self, blocks: list[Block]) -> list[float]:
         """The probability of each block to be main text."""
-        child = self.child
+        # the page tells nothing about loose text, which is as likely main text as any block, or as not if there is no other
+        share = self.share if any(not b.loose and b.traits[0] not in _PAGE_TRAITS for b in blocks) else 0.5
+        loose = ((1 - share, share),) * 2
         own = []
         for b in blocks:
             odds = max(-20.0, min(20.0, sum(self.weights.get(f, 0.0) for f in b.features())))
@@ -190,6 +213,7 @@ class ContentModel:
         up = [(1.0, 1.0)] * len(blocks)
         for i in range(len(blocks) - 1, 0, -1):  # children come after their parents
             no, yes = own[i]
+            child = loose if blocks[i].loose else self.child
             message = child[0][0] * no + child[0][1] * yes, child[1][0] * no + child[1][1] * yes
             total = message[0] + message[1]
             up[i] = message[0] / total, message[1] / total
@@ -201,6 +225,7 @@ class ContentModel:
         out = [own[0][1] / (own[0][0] + own[0][1])]
         for i in range(1, len(blocks)):
             yes = out[blocks[i].parent]
+            child = loose if blocks[i].loose else self.child
             rest = (1 - yes) / up[i][0], yes / up[i][1]  # the parent without what this child told it
             no_ = own[i][0] * (rest[0] * child[0][0] + rest[1] * child[1][0])
             yes_ = own[i][1] * (rest[0] * child[0][1] + rest[1] * child[1][1])
@@ -225,7 +250,7 @@ def learn_content_model(pages: Iterable[str] = PAGES) -> ContentModel:
         f: math.log((counts[1][f] + 0.5) / (sizes[1] + 1)) - math.log((counts[0][f] + 0.5) / (sizes[0] + 1))
         for f in counts[0] | counts[1]
     }
-    return ContentModel(weights, tuple((a / (a + b), b / (a + b)) for a, b in pairs))
+    return ContentModel(weights, tuple((a / (a + b), b / (a + b)) for a, b in pairs), sizes[1] / sum(sizes))
 
 
 def main_text(html: str, model: ContentModel) -> str:
@@ -244,8 +269,8 @@ def extract_text(
 ) -> DataFrame:
     """The main text of every whole page.
 
-    Returns the id, the columns named in ``keep`` and ``text``, which is empty for null, for a page without main
-    text and for one without markup. Pages may be cut off or badly nested. Repeated
+    Returns the id, the columns named in ``keep`` and ``text``, which is empty for null and for a page without
+    main text. Text outside any block element is judged by its length and links. Pages may be cut off or badly nested. Repeated
     rows give repeated results.
     """
     model = model or learn_content_model()

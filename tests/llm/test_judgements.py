@@ -87,6 +87,17 @@ def test_page_without_html5_elements():
     assert main_text(page, learn_content_model()) == f"{story}\nEnd."
 
 
+def test_text_outside_blocks_and_around_drawings_and_formulas():
+    model, story = learn_content_model(), " ".join(["word"] * 60)
+    assert main_text("Some text, <b>bold</b><br>and more", model) == "Some text, bold and more"
+    assert main_text(f"<html><body>{story} <i>end</i></body></html>", model) == f"{story} end"
+    assert main_text(f"<body><nav><a href=/x/>Home</a></nav>{story}<footer>(c) us</footer></body>", model) == story
+    assert main_text("<a href=/x/>Home</a> <a href=/y/>About us</a>", model) == ""
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    page = f"<article><p>{story}<svg class='x'/> after</p><math/><p>{story}, so {formula}.</p><svg><text>no</text></svg></article>"
+    assert main_text(page, model) == f"{story} after\n{story}, so x=2."
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert judge_quality(none).count() == 0 and learn_profiles(none) == {} and learn_toxicity(none, none) is None
