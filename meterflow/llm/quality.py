@@ -31,8 +31,8 @@ MEASURES = {
 }
 #: A limit lies this many times the distance between the median and the nearer of the 10 and 90 percent quantiles away.
 REACH = 6
-#: Groups with fewer texts use the merged sketches of their language.
-LEAST_GROUP = 200
+#: In a group of so many texts its own quantiles weigh as much as its language's; five of them lie beyond each outer quantile.
+EVEN_GROUP = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper"]
 
 
@@ -97,10 +97,11 @@ def _limits(measured: DataFrame) -> DataFrame:
     languages = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
     both = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     ranks = F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))
+    own = F.col("n") / (F.col("n") + EVEN_GROUP)
     columns = []
     for m, (_, low, least) in MEASURES.items():
-        sketch = F.when(F.col("n") < LEAST_GROUP, F.col(f"all_{m}")).otherwise(F.col(m))
-        q = F.kll_sketch_get_quantile_double(sketch, ranks)
+        group, language = (F.kll_sketch_get_quantile_double(c, ranks) for c in (m, f"all_{m}"))
+        q = [own * group[i] + (1 - own) * language[i] for i in range(3)]
         reach = F.greatest(REACH * F.least(q[1] - q[0], q[2] - q[1]), F.lit(least))
         columns += [(q[1] + reach).alias(f"most_{m}")] + [(q[1] - reach).alias(f"least_{m}")] * low
     return both.select("g.lang", "g.source", *columns)
@@ -119,7 +120,9 @@ def judge_quality(
 
     Words are separated by ASCII white space. ``base_failed`` marks texts of fewer
     than ``least_words`` words or with more than ``most_repeated`` percent of them
-    in repeated three-word windows; they don't shape the limits. ``kept`` is false
+    in repeated three-word windows; they don't shape the limits. Limits follow from
+    the quantiles of a text's language and source, blended with those of its whole
+    language; the more texts the source has, the more its own count. ``kept`` is false
     for them and for texts outside a limit. Null texts have no words. Null
     languages and sources are groups of their own. Repeated rows are judged alike.
     Returns the id, the counts, ``base_failed`` and ``kept``.

@@ -51,6 +51,13 @@ def test_rules_reject_what_is_unusual_for_its_group(spark, docs):
             assert r.kept == (i % 50 != 7)
 
 
+def test_small_source_with_a_style_of_its_own_is_kept(spark):
+    rng = random.Random(6)
+    rows = [(i, _text(rng, "xa", 80), "xa", "prose", 0, "") for i in range(800)]
+    rows += [(i, _text(rng, "xa", 80).replace(" ", " | ", rng.randrange(12, 20)), "xa", "tables", 0, "") for i in range(800, 950)]
+    assert all(r.kept for r in judge_quality(spark.createDataFrame(rows, DOCS)).collect())
+
+
 def test_languages(spark, docs):
     found = identify_language(docs, learn_profiles(docs.where("doc_id % 2 = 0")))
     truth = {r.doc_id: r.lang for r in docs.collect()}
