@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import MEMO_ENTRIES, stored
 
 #: Texts taken from every count of a word in a class.
 DISCOUNT = 3
@@ -76,25 +76,24 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in CLASSES))
 
 
-def _shared_counts(docs: DataFrame, words: list[bytes]) -> tuple[np.ndarray, int]:
-    """In how many texts each word occurs, and the sum of this over all words there are."""
-    places = {w: i for i, w in enumerate(words)}
+def _shared_counts(docs: DataFrame) -> DataFrame:
+    """In how many texts each word there is occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(places) + 1, np.int64)
+        def taken() -> pa.RecordBatch:
+            words, texts = pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())
+            counts.clear()
+            return pa.record_batch({"word": words, "texts": texts})
+
+        counts: Counter = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                found = set(words_of(text.as_py()))
-                total[-1] += len(found)
-                total[[places[w] for w in found if w in places]] += 1
-        some = np.flatnonzero(total)
-        yield pa.record_batch({"place": pa.array(some, pa.int64()), "texts": pa.array(total[some], pa.int64())})
+                counts.update(set(words_of(text.as_py())))
+                if len(counts) >= MEMO_ENTRIES:
+                    yield taken()
+        yield taken()
 
-    rows = docs.select("text").mapInArrow(count, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts"))
-    out = np.zeros(len(words) + 1, np.int64)
-    for r in rows.collect():  # a row for each word asked for
-        out[r["place"]] = r["texts"]
-    return out[:-1], int(out[-1])
+    return docs.select("text").mapInArrow(count, "word binary, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
 
 
 def learn_toxicity(
@@ -118,10 +117,12 @@ def learn_toxicity(
     rows = stored(rows.where(draw < part * 1_000_000).withColumn("scale", F.pmod(F.crc32("text"), F.lit(5)) == 0))
     counts = stored(_class_counts(rows.where("not scale")))
     totals = counts.agg(*(F.sum(c).alias(c) for c in CLASSES)).first()
-    telling = counts.where(F.greatest(*CLASSES) > DISCOUNT).collect()  # bounded by the labelled texts used
+    everywhere = stored(_shared_counts(docs))
+    everything = everywhere.agg(F.sum("texts")).first()[0] or 0
+    telling = counts.where(F.greatest(*CLASSES) > DISCOUNT).join(everywhere, "word", "left")
+    telling = telling.collect()  # bounded by the labelled texts used
     words = [bytes(r["word"]) for r in telling]
-    shared, everything = _shared_counts(docs, words)
-    shared = np.maximum(shared, 1) / max(everything, 1)
+    shared = np.array([max(r["texts"] or 0, 1) for r in telling], float) / max(everything, 1)
     kept, free = [], []
     for c in CLASSES:
         total = max(totals[c] or 0, 1)

@@ -8,7 +8,7 @@ import pytest
 
 from meterflow.llm.language import identify_language, learn_profiles
 from meterflow.llm.quality import COUNTS, judge_quality, measure
-from meterflow.llm.toxicity import learn_toxicity, score_toxicity
+from meterflow.llm.toxicity import _shared_counts, learn_toxicity, score_toxicity
 from meterflow.llm.webpages import extract_text, learn_content_model, main_text
 
 DOCS = "doc_id long, text string, lang string, source string, toxic int, score string"
@@ -78,6 +78,12 @@ def test_toxicity_on_unseen_texts(spark, docs):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_shared_counts_have_every_word_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("meterflow.llm.toxicity.MEMO_ENTRIES", 2)
+    texts = spark.createDataFrame([("one two two",), ("Two three",), (None,)], "text string").selectExpr("binary(text) text")
+    assert {bytes(r.word): r.texts for r in _shared_counts(texts).collect()} == {b"one": 1, b"two": 2, b"three": 1}
+
+
 def test_pages(spark):
     article = "<h1>A  title</h1><p>Some &amp; more <b>bold</b>\n text.<p>Second&nbsp;block<ul><li>one<li>two</ul>"
     page = f"<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a href='/'>Home</a></nav><!-- <p>x</p> --><article>{article}</article><footer>(c) us</footer></body></html>"
