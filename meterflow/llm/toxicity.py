@@ -102,19 +102,20 @@ def learn_toxicity(
     """Count both models on ``labelled`` and the shared counts on all ``docs``.
 
     At most about ``per_class`` texts of each class are used, chosen by a hash of
-    the text; this bounds the model. A fifth of them isn't counted but sets the
+    the text, copies as one; this bounds the model. A fifth of them isn't counted but sets the
     scale on which 0.5 parts the classes. Rows without a text or with a label
     other than 0 and 1 teach nothing. None if a class has no text.
     """
     docs = docs.select(F.col(text_col).cast("binary").alias("text"))
     rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where("text is not null and toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    texts = rows.select("toxic", F.xxhash64("text")).distinct()
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
     part = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    rows = stored(rows.where(draw < part * 1_000_000).withColumn("scale", F.pmod(F.crc32("text"), F.lit(5)) == 0))
+    rows = stored(rows.where(draw < part * 1_000_000).distinct().withColumn("scale", F.pmod(F.crc32("text"), F.lit(5)) == 0))
     counts = stored(_class_counts(rows.where("not scale")))
     totals = counts.agg(*(F.sum(c).alias(c) for c in CLASSES)).first()
     everywhere = stored(_shared_counts(docs))

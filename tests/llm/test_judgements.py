@@ -78,6 +78,12 @@ def test_toxicity_on_unseen_texts(spark, docs):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_copies_of_a_labelled_text_teach_once(spark, docs):
+    copies = docs.where("doc_id = 6").crossJoin(spark.range(300)).select(docs.columns)
+    once, often = learn_toxicity(docs, docs), learn_toxicity(docs, docs.union(copies))
+    assert often.ratios == pytest.approx(once.ratios) and often.middle == pytest.approx(once.middle)
+
+
 def test_shared_counts_have_every_word_of_the_corpus(spark, monkeypatch):
     monkeypatch.setattr("meterflow.llm.toxicity.MEMO_ENTRIES", 2)
     texts = spark.createDataFrame([("one two two",), ("Two three",), (None,)], "text string").selectExpr("binary(text) text")
