@@ -8,6 +8,7 @@ import uuid
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.sources.tables import shared_root
 
@@ -36,6 +37,28 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """At most ``per_class`` different texts of each class, stored: ``label`` (0 or 1), ``text`` and ``weight``.
+
+    ``weight`` is how many labelled texts one row stands for. Copies of a text with the same label count
+    once, and a hash of the text decides which are taken. Labels find their documents by id and a hash of the
+    text, so whole texts are read only of those taken. Rows without an id, a text or a label of 0 or 1 don't count.
+    """
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).cast("binary").alias("text"))
+    hashed = hashed.where("text is not null")
+    classes = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    found = stored(hashed.select("id", "h").join(classes, "id").select("label", "h").distinct())
+    sizes = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
+    taken = found.limit(0).withColumn("weight", F.lit(1.0))
+    for label, n in sizes.items():
+        drawn = found.where(F.col("label") == label).orderBy(F.xxhash64("h"), "h").limit(per_class)
+        taken = taken.union(drawn.withColumn("weight", F.lit(max(1.0, n / per_class))))
+    taken = stored(taken)  # at most twice per_class rows of a few bytes
+    return stored(hashed.join(F.broadcast(taken), "h").groupBy("label", "h", "weight").agg(F.first("text").alias("text")).drop("h"))
+
+
 class WordHashes(dict):
     """Maps a word (bytes) to a 64-bit hash and remembers it."""
 

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from meterflow.sources.tables import shared_root
 
-from .common import table, tokenizer_json
+from .common import labelled_texts, table, tokenizer_json
+from .compression import learn_quality, score_quality
 from .decontamination import find_contamination
 from .language import identify_language, learn_profiles
 from .lines import drop_repeated_lines
 from .minhash import near_duplicates
 from .packing import pack_documents
 from .quality import judge_quality
+from .search import rank_documents
 from .sharding import shard_documents
 from .toxicity import learn_toxicity, score_toxicity
 from .wavelet import read_token_shards, write_token_shards
@@ -121,3 +123,17 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, linked by four-word shingles at 80 percent or more."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=4)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of three quarters of them."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    scored = score_quality(docs, learn_quality(labelled_texts(docs, labels.where(~unseen), "quality", 8000)))
+    good = F.when(F.col("score") >= 0.7, 1).otherwise(0)
+    return scored.select("doc_id", unseen.alias("held_out"), "score", good.alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents whose words match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
