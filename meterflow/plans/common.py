@@ -1,29 +1,98 @@
-"""Steps shared by the batch jobs: stored state, dimensions and enrichment."""
+"""Steps shared by the batch jobs: stored state, dimensions, enrichment and rollups.
+
+The state, the enriched readings and the rollups by meter have two partition
+levels: the UTC date and, under it, a range of meters. A change rewrites only the
+parts it touches. Ranges are chosen once, when the state is created, so that each
+holds about ``ROWS_PER_PART`` rows a day, and are kept with the table.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterflow.operators.enrich import enrich
-from meterflow.operators.rollups import rollup_daily, rollup_hourly, rollup_region
+from meterflow.functions.readings import SUM_DECIMAL
 from meterflow.functions.time import utc_date
+from meterflow.operators.enrich import enrich
+from meterflow.operators.rollups import rollup_daily, rollup_hourly
 from meterflow.operators.upsert import keyable, merge_changes, public_state, upsert_latest
+from meterflow.schemas import REGION_COLUMNS
 from meterflow.sources.inputs import InputFolder, latest_snapshot
-from meterflow.sources.layout import clustered
+from meterflow.sources.layout import place_among
 from meterflow.sources.tables import (
+    PART_COLUMNS,
+    Part,
     Workspace,
     create_table,
-    date_filter,
+    part_filter,
     partition_dates,
     replace_partitions,
+    table_exists,
+    table_property,
 )
 
 STATE_CLUSTER = ["reading_timestamp", "meter_id"]
 HOURLY_CLUSTER = ["reading_hour", "meter_id"]
 DAILY_CLUSTER = ["meter_id"]
 REGION_CLUSTER = ["reading_timestamp", "region"]
+#: Rows a day that one range of meters should hold: a few files' worth.
+ROWS_PER_PART = 8_000_000
+_BOUNDS = "meterflow.meter_bounds"
+
+
+def choose_bounds(readings: DataFrame, rows_per_part: int = ROWS_PER_PART) -> list[int]:
+    """Bounds between ranges of meters with about ``rows_per_part`` of a day's ``readings`` each."""
+    rows = readings.count()
+    if rows <= rows_per_part:
+        return []
+    days = readings.agg(F.approx_count_distinct(utc_date("reading_timestamp"))).first()[0]
+    ranges = math.ceil(rows / max(days, 1) / rows_per_part)
+    steps = [i / ranges for i in range(1, ranges)]
+    return sorted({int(b) for b in readings.approxQuantile("meter_id", steps, 0.1 / ranges)}) if steps else []
+
+
+def meter_bounds(spark: SparkSession, table: str) -> list[int]:
+    """The bounds that a stored table's ranges of meters were created with."""
+    known = table_property(spark, table, _BOUNDS)
+    return [int(b) for b in known.split(",")] if known else []
+
+
+def bounds_property(bounds: Sequence[int]) -> dict[str, str]:
+    """The property that keeps ``bounds`` with a new table."""
+    return {_BOUNDS: ",".join(map(str, bounds))} if bounds else {}
+
+
+def with_range(df: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """Add ``meter_range``, the number of the range that a row's meter lies in."""
+    return df.withColumn("meter_range", place_among(F.col("meter_id"), bounds).cast("int"))
+
+
+def parts_of(rows: DataFrame, bounds: Sequence[int]) -> list[Part]:
+    """The parts that hold the given ``meter_id`` and ``reading_date`` values: at most one for each date and range."""
+    found = with_range(rows.select("meter_id", "reading_date").where("reading_date is not null"), bounds)
+    return sorted((r[0], r[1]) for r in found.select(*PART_COLUMNS).distinct().collect())
+
+
+def write_parts(
+    spark: SparkSession,
+    table: str,
+    df: DataFrame,
+    cluster_by: list[str],
+    bounds: Sequence[int],
+    parts: list[Part] | None = None,
+    dates: list[date] | None = None,
+) -> list[date]:
+    """Create ``table`` if absent and replace the given parts, dates, or all of it. ``df`` has ``meter_range``.
+
+    Adaptive execution gathers small parts and splits large ones; rows are sorted within their file.
+    """
+    create_table(spark, table, df.schema, PART_COLUMNS, properties=bounds_property(bounds))
+    gathered = df.hint("rebalance", *PART_COLUMNS).sortWithinPartitions(*PART_COLUMNS, *cluster_by)
+    return replace_partitions(gathered, table, dates, parts=parts)
 
 
 def write_state(
@@ -31,40 +100,48 @@ def write_state(
     table: str,
     state: DataFrame,
     dates: list[date] | None = None,
+    parts: list[Part] | None = None,
+    bounds: Sequence[int] = (),
 ) -> list[date]:
-    """Create the state table if absent and replace the given dates (all if None)."""
-    create_table(spark, table, state.schema, ["reading_date"])
-    return replace_partitions(
-        clustered(state, "reading_date", STATE_CLUSTER), table, dates
-    )
+    """Replace the given dates or parts of the state table (all if neither); ``bounds`` count if it is created."""
+    if table_exists(spark, table):
+        bounds = meter_bounds(spark, table)
+    return write_parts(spark, table, with_range(state, bounds), STATE_CLUSTER, bounds, parts, dates)
 
 
-def store_state(spark: SparkSession, ws: Workspace, readings: DataFrame, name: str = "reading_state") -> str:
-    """Upsert raw readings into a stored, date-partitioned state table (full refresh)."""
+def store_state(
+    spark: SparkSession,
+    ws: Workspace,
+    readings: DataFrame,
+    name: str = "reading_state",
+    rows_per_part: int = ROWS_PER_PART,
+) -> str:
+    """Upsert raw readings into a stored, partitioned state table (full refresh)."""
     table = ws.table(name)
-    write_state(spark, table, upsert_latest(readings))
+    bounds = [] if table_exists(spark, table) else choose_bounds(readings, rows_per_part)
+    write_state(spark, table, upsert_latest(readings), bounds=bounds)
     return table
 
 
 def merge_into_state(
-    spark: SparkSession, table: str, changes: DataFrame
-) -> list[date]:
-    """Merge a change batch into a stored state, rewriting only the dates it touches.
+    spark: SparkSession, table: str, changes: DataFrame, rows_per_part: int = ROWS_PER_PART
+) -> list[Part]:
+    """Merge a change batch into a stored state, rewriting only the parts it touches; returns these.
 
-    The touched dates (a short list) come to the driver; the state is read
-    for those dates only (partition pruning), merged per cell, and written
+    The touched parts (a short list) come to the driver; the state is read
+    for them only (partition pruning), merged per cell, and written
     to a new folder that then takes the old one's place. Merging the same batch twice
-    changes nothing.
+    changes nothing. The first batch creates the table.
     """
     keyed = changes.where(keyable(changes))
-    touched = sorted(
-        r[0] for r in keyed.select(utc_date("reading_timestamp").alias("d")).distinct().collect()
-    )
-    if not touched:
-        return []
-    stored = spark.table(table).where(date_filter("reading_date", touched))
-    merged = merge_changes(stored, keyed)
-    write_state(spark, table, merged, dates=touched)
+    exists = table_exists(spark, table)
+    bounds = meter_bounds(spark, table) if exists else choose_bounds(keyed, rows_per_part)
+    touched = parts_of(keyed.select("meter_id", utc_date("reading_timestamp").alias("reading_date")), bounds)
+    if not exists:
+        write_state(spark, table, upsert_latest(keyed), bounds=bounds)
+    elif touched:
+        stored = spark.table(table).where(part_filter(touched))
+        write_state(spark, table, merge_changes(stored, keyed), parts=touched)
     return touched
 
 
@@ -78,48 +155,63 @@ def enriched_for(
     state_table: str,
     multipliers: DataFrame,
     topology: DataFrame,
-    dates: list[date] | None = None,
+    parts: list[Part] | None = None,
 ) -> DataFrame:
-    """Enriched rows of a stored state, for the given dates or all of them."""
-    state = read_state(spark, state_table)
+    """Enriched rows of a stored state, for the given parts or all of them."""
+    state = spark.table(state_table)
     days = partition_dates(spark, state_table)
-    if dates is not None:
-        state = state.where(date_filter("reading_date", dates))
-        days = sorted(set(days) & set(dates))
-    return enrich(state, multipliers, topology, days)
+    if parts is not None:
+        state = state.where(part_filter(parts))
+        days = sorted(set(days) & {d for d, _ in parts})
+        place = place_among(F.col("meter_id"), meter_bounds(spark, state_table))
+        own = place.isin(sorted({n for _, n in parts}))
+        multipliers, topology = multipliers.where(own), topology.where(own)
+    return enrich(public_state(state), multipliers, topology, days)
 
 
 def write_partitioned(
     spark: SparkSession,
     table: str,
     df: DataFrame,
-    cluster_by: list,
+    cluster_by: list[str],
     dates: list[date] | None = None,
 ) -> list[date]:
+    """Replace the given dates (all if None) of a table partitioned by date alone."""
     create_table(spark, table, df.schema, ["reading_date"])
-    return replace_partitions(
-        clustered(df, "reading_date", cluster_by), table, dates
-    )
+    gathered = df.hint("rebalance", "reading_date").sortWithinPartitions("reading_date", *cluster_by)
+    return replace_partitions(gathered, table, dates)
 
 
 def store_rollups(
     spark: SparkSession,
     ws: Workspace,
     enriched_table: str,
-    dates: list[date] | None = None,
+    parts: list[Part] | None = None,
 ) -> dict[str, str]:
-    """Recompute the hourly, daily and region rollups from the stored enriched table."""
+    """Bring the hourly, daily and region rollups up to date with the given parts of the enriched table (None: all).
+
+    A meter's hours and days lie within one part, so only that part of those rollups is
+    rewritten. A region has meters in every range: its exact sums are kept for each part, and
+    those of the date are added up. So no reading outside the changed parts is read, and doing
+    it again changes nothing.
+    """
+    bounds = meter_bounds(spark, enriched_table)
     enriched = spark.table(enriched_table)
-    if dates is not None:
-        enriched = enriched.where(date_filter("reading_date", dates))
-    targets = {
-        "hourly": (ws.table("iot_hour"), rollup_hourly(enriched), HOURLY_CLUSTER),
-        "daily": (ws.table("iot_day"), rollup_daily(enriched), DAILY_CLUSTER),
-        "region": (ws.table("iot_region"), rollup_region(enriched), REGION_CLUSTER),
-    }
-    for table, df, cluster in targets.values():
-        write_partitioned(spark, table, df, cluster, dates)
-    return {k: v[0] for k, v in targets.items()}
+    if parts is not None:
+        enriched = enriched.where(part_filter(parts))
+    hourly, daily, region = (ws.table(name) for name in ("iot_hour", "iot_day", "iot_region"))
+    write_parts(spark, hourly, with_range(rollup_hourly(enriched), bounds), HOURLY_CLUSTER, bounds, parts)
+    write_parts(spark, daily, with_range(rollup_daily(enriched), bounds), DAILY_CLUSTER, bounds, parts)
+    keys = ["reading_date", "reading_timestamp", "region"]
+    sums = {c: f"{c}_sum_region" for c in ("reading_value", "reading_value_multiplier")}
+    own = enriched.groupBy(*keys, "meter_range").agg(*(F.sum(F.col(c).cast(SUM_DECIMAL)).alias(out) for c, out in sums.items()))
+    region_parts = f"{region}_parts"
+    write_parts(spark, region_parts, own, REGION_CLUSTER, bounds, parts)
+    dates = None if parts is None else sorted({d for d, _ in parts})
+    every = spark.table(region_parts) if dates is None else spark.table(region_parts).where(F.col("reading_date").isin(dates))
+    total = every.groupBy(*keys).agg(*(F.sum(c).cast("double").alias(c) for c in sums.values())).select(*REGION_COLUMNS)
+    write_partitioned(spark, region, total, REGION_CLUSTER, dates)
+    return {"hourly": hourly, "daily": daily, "region": region}
 
 
 def latest_topology(spark: SparkSession, inputs: InputFolder) -> DataFrame:

@@ -19,6 +19,8 @@ from meterflow.operators.topology import unplaced_readings
 from meterflow.plans.common import (
     enriched_for,
     latest_topology,
+    meter_bounds,
+    parts_of,
     read_state,
     store_state,
     write_partitioned,
@@ -26,9 +28,9 @@ from meterflow.plans.common import (
 from meterflow.plans.dimensions import merge_multiplier_updates_into, reset_multiplier_table
 from meterflow.plans.pipeline import (
     PipelineTables,
-    interval_dates,
+    interval_days,
     refresh_all,
-    refresh_dates,
+    refresh_parts,
     store_enriched,
 )
 from meterflow.plans.state_jobs import UPSERT_LATEST_READINGS_SQL
@@ -41,6 +43,7 @@ from meterflow.schemas import (
 )
 from meterflow.sources.inputs import InputFolder, snapshot_ids, snapshot_rows
 from meterflow.sources.layout import (
+    RANK_BITS,
     TARGET_FILE_BYTES,
     clustered_files,
     enriched_order,
@@ -285,7 +288,7 @@ def refresh_rollups_for_dates(spark: SparkSession, folder: str) -> DataFrame:
     The flow is first stored with the multipliers as given and the
     second-latest snapshot. Then the corrections are merged into the stored
     multipliers and the latest snapshot replaces the previous one; only the
-    dates touched by changed multipliers or by inserted, updated or deleted
+    parts touched by changed multipliers or by inserted, updated or deleted
     intervals are recomputed. Returns the stored region rollup.
     """
     inputs = InputFolder(folder)
@@ -307,16 +310,20 @@ def refresh_rollups_for_dates(spark: SparkSession, folder: str) -> DataFrame:
         ws.table("iot_hour"), ws.table("iot_day"), ws.table("iot_region"),
     )
     topo = spark.table(topo_table).select(*TOPOLOGY_COLUMNS)
-    refresh_dates(spark, ws, tables, spark.table(mult_table), topo, None)
+    refresh_parts(spark, ws, tables, spark.table(mult_table), topo, None)
 
     state_dates = partition_dates(spark, state)
-    mult_dates = merge_multiplier_updates_into(spark, mult_table, inputs.multiplier_updates(spark))
+    corrections = inputs.multiplier_updates(spark)
+    corrected = merge_multiplier_updates_into(spark, mult_table, corrections)
+    changed = corrections.where(F.col("reading_date").isin([d for d in corrected if d in state_dates]))
+    changed = changed.select("meter_id", "reading_date")
     diff = apply_snapshot(spark, topo_table, new_topo)
-    topo_dates = [] if diff is None else interval_dates(diff, state_dates)
-    dates = sorted((set(mult_dates) & set(state_dates)) | set(topo_dates))
-    if dates:
+    if diff is not None:
+        changed = changed.union(interval_days(diff, state_dates))
+    parts = parts_of(changed, meter_bounds(spark, state))
+    if parts:
         topo = spark.table(topo_table).select(*TOPOLOGY_COLUMNS)
-        refresh_dates(spark, ws, tables, spark.table(mult_table), topo, dates)
+        refresh_parts(spark, ws, tables, spark.table(mult_table), topo, parts)
     return spark.table(tables.region).select(*REGION_COLUMNS)
 
 
@@ -405,11 +412,11 @@ def cluster_enriched_readings(
 
 
 def zorder_rewrite(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite every date of the enriched table in Z-order of hour, instant, meter, region."""
+    """Rewrite every date of the enriched table in Z-order of hour, instant, meter, region within each range of meters."""
     current = spark.table(table)
     files = files_for_bytes(stored_bytes(current), target_file_bytes)
     if not files:
         return
-    key = enriched_order(current, current)
+    key = F.col("meter_range") * F.lit(1 << 4 * RANK_BITS) + enriched_order(current, current)
     rewritten = clustered_files(spark.table(table), "reading_date", [key], files)
     replace_partitions(rewritten, table)

@@ -5,9 +5,8 @@ topology snapshots, enrich the state with the day's multiplier and the region
 in force, then recompute the hourly, daily and region rollups. The enriched
 table is stored once and read by all three rollups.
 
-A refresh after dimension changes recomputes only the dates those changes
-touch; every rollup key includes ``reading_date``, so recomputing those dates
-equals a full recompute.
+A refresh after late readings or dimension changes recomputes only the parts (a
+date and a range of meters) that the changes touch, which equals a full recompute.
 """
 
 from __future__ import annotations
@@ -21,16 +20,18 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import utc_date
 from meterflow.operators.enrich import usable_intervals
 from meterflow.plans.common import (
+    bounds_property,
     enriched_for,
+    meter_bounds,
     store_rollups,
     store_state,
-    write_partitioned,
+    with_range,
 )
 from meterflow.plans.dimensions import sync_snapshots
 from meterflow.schemas import TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.layout import enriched_order
-from meterflow.sources.tables import Workspace, date_filter
+from meterflow.sources.layout import clustered, enriched_order
+from meterflow.sources.tables import PART_COLUMNS, Part, Workspace, create_table, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,17 @@ def store_enriched(
     state_table: str,
     multipliers: DataFrame,
     topology: DataFrame,
-    dates: list[date] | None = None,
+    parts: list[Part] | None = None,
 ) -> list[date]:
-    """(Re)write the enriched table for the given dates, or all of them.
+    """(Re)write the enriched table for the given parts, or all of them.
 
     Rows are clustered on hour, instant, meter and region together, so a filter on any of them skips files.
     """
-    enriched = enriched_for(spark, state_table, multipliers, topology, dates)
-    state = spark.table(state_table)
-    meters = state if dates is None else state.where(date_filter("reading_date", dates))
-    return write_partitioned(spark, table, enriched, [enriched_order(meters, topology)], dates)
+    bounds = meter_bounds(spark, state_table)
+    enriched = with_range(enriched_for(spark, state_table, multipliers, topology, parts), bounds)
+    create_table(spark, table, enriched.schema, PART_COLUMNS, properties=bounds_property(bounds))
+    rows = clustered(enriched, "reading_date", ["meter_range", enriched_order(topology, topology)])
+    return replace_partitions(rows, table, parts=parts)
 
 
 def refresh_all(
@@ -81,40 +83,29 @@ def refresh_all(
     return PipelineTables(state, topology, enriched, rollups["hourly"], rollups["daily"], rollups["region"])
 
 
-def interval_dates(diff: DataFrame, within: list[date]) -> list[date]:
-    """Dates overlapped by changed intervals that can hold readings, within ``within``.
+def interval_days(diff: DataFrame, within: list[date]) -> DataFrame:
+    """``meter_id`` and ``reading_date`` of all days in ``within`` that changed intervals touch.
 
-    Open, empty and inverted intervals match no reading, so changing them
-    restates nothing. One row per date returns to the driver.
+    Open, empty and inverted intervals match no reading, so changing them restates nothing.
     """
-    if not within:
-        return []
-    lo, hi = F.lit(min(within)), F.lit(max(within))
-    first = F.greatest(utc_date("starting_timestamp"), lo)
-    last = F.least(utc_date("ending_timestamp"), hi)
-    days = (
-        usable_intervals(diff)
-        .where(first <= last)
-        .select(F.explode(F.sequence(first, last)).alias("d"))
-        .distinct()
-        .collect()
-    )
-    keep = set(within)
-    return sorted(r[0] for r in days if r[0] in keep)
-
-
-def refresh_dates(
+    days = F.array(*(F.lit(d) for d in within)).cast("array<date>")
+    first, last = utc_date("starting_timestamp"), utc_date("ending_timestamp")
+    touched = F.filter(days, lambda d: (d >= first) & (d <= last))
+    return usable_intervals(diff).select("meter_id", F.explode(touched).alias("reading_date"))
+
+
+def refresh_parts(
     spark: SparkSession,
     ws: Workspace,
     tables: PipelineTables,
     multipliers: DataFrame,
     topology: DataFrame,
-    dates: list[date] | None,
+    parts: list[Part] | None,
 ) -> list[date]:
-    """Recompute the enriched table and the three rollups for ``dates`` (None: all).
+    """Bring the enriched table and the three rollups up to date with ``parts`` of the state (None: all).
 
-    Dates without state rows are dropped from every table.
+    Parts without state rows are dropped from every table.
     """
-    written = store_enriched(spark, tables.enriched, tables.state, multipliers, topology, dates)
-    store_rollups(spark, ws, tables.enriched, dates)
+    written = store_enriched(spark, tables.enriched, tables.state, multipliers, topology, parts)
+    store_rollups(spark, ws, tables.enriched, parts)
     return written

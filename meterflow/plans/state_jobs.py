@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.readings import channel_view as channel_columns
-from meterflow.functions.time import MICROS_PER_HOUR
+from meterflow.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from meterflow.operators.upsert import (
     ORDER_FIELDS,
     public_state,
@@ -20,6 +20,7 @@ from meterflow.plans.common import (
     merge_into_state,
     read_state,
     store_state,
+    with_range,
     write_state,
 )
 from meterflow.schemas import READING_COLUMNS, READING_KEY, STATE_COLUMNS
@@ -31,6 +32,7 @@ from meterflow.sources.layout import (
     stored_bytes,
 )
 from meterflow.sources.tables import (
+    PART_COLUMNS,
     append_rows,
     create_table,
     date_filter,
@@ -258,7 +260,7 @@ def channel_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def apply_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the state of the main feed, then merge the other feeds as one late batch.
 
-    Only the date partitions the late batch touches are rewritten; the result
+    Only the parts that the late batch touches are rewritten; the result
     equals the upsert of all feeds, and merging the batch again changes nothing.
     """
     inputs = InputFolder(folder)
@@ -320,8 +322,8 @@ def compact_state_files(
     ws = new_workspace(spark, "compact_state")
     table = ws.table("reading_state")
     state = upsert_latest(inputs.readings(spark))
-    create_table(spark, table, state.schema, ["reading_date"])
-    fragmented = state.repartition(64)
+    fragmented = with_range(state, []).repartition(64)
+    create_table(spark, table, fragmented.schema, PART_COLUMNS)
     replace_partitions(fragmented, table)
     compact_table(spark, table, STATE_CLUSTER, target_file_bytes)
     return read_state(spark, table)
@@ -333,12 +335,17 @@ def compact_table(
     cluster_by: list,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> dict[date, int]:
-    """Rewrite every date partition of a table into about ``ceil(bytes/target)`` files."""
+    """Rewrite every date of a stored state into about ``ceil(bytes/target)`` files.
+
+    The first column of ``cluster_by`` is an instant; files are cut on it within each range of meters.
+    """
     files = files_for_bytes(stored_bytes(spark.table(table)), target_file_bytes)
     if not files:
         return {}
     current = spark.table(table)
-    rewritten = clustered_files(current, "reading_date", cluster_by, files)
+    in_day = F.pmod(F.unix_micros(cluster_by[0]), F.lit(MICROS_PER_DAY))
+    place = F.col("meter_range") * F.lit(MICROS_PER_DAY) + in_day
+    rewritten = clustered_files(current, "reading_date", [place, *cluster_by], files)
     replace_partitions(rewritten, table)
     return files
 

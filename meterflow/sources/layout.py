@@ -6,8 +6,9 @@ sorted within each task, so every file covers a narrow range of the key and
 Parquet min/max statistics let filters skip files.
 
 For several columns at once the cluster key is a Z-order (Morton) value: each
-column is mapped to a 15-bit rank that preserves its order, and the bits are
-interleaved, so a filter on any one column still skips most files.
+column is mapped to a 6-bit rank that preserves its order, and the bits are
+interleaved, so a filter on any one column still skips most files. Four such
+ranks part a date into 16 million cells, far more than it has files.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import MICROS_PER_DAY
 
-RANK_BITS = 15
+RANK_BITS = 6
 RANK_MAX = (1 << RANK_BITS) - 1
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -100,25 +101,25 @@ def _scaled(value: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(rank, F.lit(0)), F.lit(RANK_MAX)).cast("long")
 
 
-def rank_by_bounds(value: Column, bounds: Sequence[float] | Sequence[str]) -> Column:
-    """Order-preserving rank of ``value`` among ascending quantile ``bounds``.
-
-    A balanced tree of comparisons (log2 of the bound count deep) finds the
-    bucket; the bucket is spread over the 15-bit rank range. NULL ranks 0.
-    """
-    cuts = sorted(set(bounds))
-    n = len(cuts) + 1
+def place_among(value: Column, bounds: Sequence[float] | Sequence[str]) -> Column:
+    """How many of the ascending ``bounds`` lie below ``value``, by a balanced tree of comparisons."""
 
-    def bucket(lo: int, hi: int) -> Column:
+    def place(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(value <= F.lit(cuts[mid]), bucket(lo, mid)).otherwise(bucket(mid + 1, hi))
+        return F.when(value <= F.lit(bounds[mid]), place(lo, mid)).otherwise(place(mid + 1, hi))
+
+    return place(0, len(bounds))
+
 
+def rank_by_bounds(value: Column, bounds: Sequence[float] | Sequence[str]) -> Column:
+    """Order-preserving rank of ``value`` among quantile ``bounds``, spread over the rank range. NULL ranks 0."""
+    cuts = sorted(set(bounds))
     if not cuts:
         return F.lit(0).cast("long")
-    spread = RANK_MAX // max(1, n - 1) if n > 1 else 0
-    return F.coalesce((bucket(0, n - 1) * F.lit(spread)).cast("long"), F.lit(0).cast("long"))
+    rank = F.floor(place_among(value, cuts) * F.lit(RANK_MAX) / F.lit(len(cuts))).cast("long")
+    return F.when(value.isNull(), F.lit(0).cast("long")).otherwise(rank)
 
 
 def time_of_day_rank(ts: Column | str) -> Column:
@@ -134,20 +135,23 @@ def hour_rank(hour: Column | str) -> Column:
 
 
 def interleave(ranks: Sequence[Column]) -> Column:
-    """Z-order value: the bits of the 15-bit ranks interleaved, most significant first."""
+    """Z-order value: the bits of the ranks interleaved, most significant first.
+
+    The bits of a rank are spread by one look-up in a table of all ranks, which keeps the compiled expression small.
+    """
     k = len(ranks)
-    terms = []
-    for bit in range(RANK_BITS - 1, -1, -1):
-        for i, rank in enumerate(ranks):
-            position = bit * k + (k - 1 - i)
-            terms.append(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), position))
-    out = terms[0]
-    for t in terms[1:]:
-        out = out.bitwiseOR(t)
+
+    def spread(rank: int, place: int) -> int:
+        return sum((rank >> bit & 1) << (bit * k + k - 1 - place) for bit in range(RANK_BITS))
+
+    out = F.lit(0).cast("long")
+    for i, rank in enumerate(ranks):
+        table = F.array(*(F.lit(spread(r, i)).cast("long") for r in range(RANK_MAX + 1)))
+        out = out.bitwiseOR(F.get(table, rank.cast("int")))
     return out
 
 
-def quantile_bounds(df: DataFrame, column: str, buckets: int = 256, error: float = 0.001) -> list[float]:
+def quantile_bounds(df: DataFrame, column: str, buckets: int = 16, error: float = 0.005) -> list[float]:
     """Approximate quantile bounds of a numeric column (``buckets - 1`` values)."""
     probs = [i / buckets for i in range(1, buckets)]
     return [b for b in df.approxQuantile(column, probs, error) if b is not None]
@@ -168,7 +172,7 @@ def enriched_order(meters: DataFrame, regions: DataFrame) -> Column:
     )
 
 
-def text_bounds(df: DataFrame, column: str, buckets: int = 256, sample: int = 10_000) -> list[str]:
+def text_bounds(df: DataFrame, column: str, buckets: int = 16, sample: int = 10_000) -> list[str]:
     """Bounds that part the distinct texts of a column into ``buckets``, from at most ``sample`` of them."""
     names = df.select(column).where(F.col(column).isNotNull()).distinct()
     found = sorted(r[0] for r in names.orderBy(F.xxhash64(column)).limit(sample).collect())

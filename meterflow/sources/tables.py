@@ -13,15 +13,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set here only in local mode)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -94,6 +98,7 @@ def create_table(
     schema: T.StructType,
     partition_by: Sequence[str] = (),
     replace: bool = False,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create a Parquet table if absent (dropping it first when ``replace``).
 
@@ -104,7 +109,13 @@ def create_table(
         spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
     opts = " OPTIONS ('partitionOverwriteMode' = 'dynamic')" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl(schema)}) USING parquet{parts}{opts}")
+    known = f" TBLPROPERTIES ({', '.join(f"'{k}' = '{v}'" for k, v in properties.items())})" if properties else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl(schema)}) USING parquet{opts}{parts}{known}")
+
+
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """A property given at the table's creation; None without it."""
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(table)}").collect()}.get(key)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -121,15 +132,33 @@ def append_rows(df: DataFrame, table: str) -> None:
     _in_table_order(df, spark, table).write.insertInto(table)
 
 
+#: A UTC date and the number of a range of meters: one partition of a table that has both levels.
+Part = tuple[date, int]
+PART_COLUMNS = ["reading_date", "meter_range"]
+
+
+def partitions(spark: SparkSession, table: str) -> dict[str, dict[str, str]]:
+    """Every partition by its name (``column=value/...``), with its values, from catalog metadata."""
+    names = [r[0] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
+    return {name: dict(level.split("=", 1) for level in name.split("/")) for name in names}
+
+
 def partition_dates(spark: SparkSession, table: str, column: str = "reading_date") -> list[date]:
-    """The partition values of a date-partitioned table, from catalog metadata."""
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect():
-        for part in row[0].split("/"):
-            key, _, value = part.partition("=")
-            if key == column and value != "__HIVE_DEFAULT_PARTITION__":
-                out.append(date.fromisoformat(value))
-    return sorted(out)
+    """The dates of a table partitioned by date (and perhaps further), from catalog metadata."""
+    found = {values[column] for values in partitions(spark, table).values() if column in values}
+    return sorted(date.fromisoformat(v) for v in found if v != _NULL_PARTITION)
+
+
+def part_filter(parts: Iterable[Part]) -> "F.Column":
+    """A predicate on both partition columns that Spark uses to prune partitions."""
+    ranges: dict[date, list[int]] = {}
+    for d, n in sorted(set(parts)):
+        ranges.setdefault(d, []).append(n)
+    dates: dict[tuple[int, ...], list[date]] = {}
+    for d, found in ranges.items():
+        dates.setdefault(tuple(found), []).append(d)
+    terms = [date_filter("reading_date", days) & F.col("meter_range").isin(list(found)) for found, days in dates.items()]
+    return reduce(lambda a, b: a | b, terms, F.lit(False))
 
 
 def date_filter(column: str, dates: Iterable[date]) -> "F.Column":
@@ -142,64 +171,76 @@ def replace_partitions(
     table: str,
     dates: Iterable[date] | None = None,
     column: str = "reading_date",
+    parts: Iterable[Part] | None = None,
 ) -> list[date]:
-    """Make the table's partitions for ``dates`` equal to ``df``'s rows.
+    """Make the table's partitions in scope equal to ``df``'s rows.
 
-    ``dates=None`` means every partition (a full refresh). Only partitions in
-    scope are rewritten; a date in scope that ``df`` has no rows for is
-    dropped, so no stale partition survives. Returns the dates written.
+    The scope is ``dates``, or ``parts`` of a table that has a second level, or every
+    partition (a full refresh). Only partitions in scope are rewritten; one that
+    ``df`` has no rows for is dropped, so no stale partition survives. Returns the dates written.
 
-    The rows go to a new folder first; then each date is pointed to its part of
-    it. A job stopped at any moment leaves every date with either its old or its
+    The rows go to a new folder first; then each partition is pointed to its part of
+    it. A job stopped at any moment leaves every partition with either its old or its
     new rows, and running readers keep the files they opened: replaced files stay
     until the storage's owner removes them.
     """
     spark = df.sparkSession
-    scope = None if dates is None else sorted(set(dates))
-    if scope is not None:
-        df = df.where(date_filter(column, scope))
+    if parts is not None:
+        names = {f"reading_date={d.isoformat()}/meter_range={n}" for d, n in parts}
+        df = df.where(part_filter(parts))
+    elif dates is not None:
+        days = {d.isoformat() for d in dates}
+        df = df.where(date_filter(column, sorted(set(dates))))
     staging = f"{table}__new_{uuid.uuid4().hex[:12]}"
-    database, _, name = staging.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
-    folder = f"{home}/_versions/{name}"
+    folder = _version_folder(spark, staging)
+    levels = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     schema = ddl(spark.table(table).schema)
-    spark.sql(f"CREATE TABLE {quote(staging)} ({schema}) USING parquet PARTITIONED BY ({quote(column)}) LOCATION '{folder}'")
+    spark.sql(
+        f"CREATE TABLE {quote(staging)} ({schema}) USING parquet "
+        f"PARTITIONED BY ({', '.join(map(quote, levels))}) LOCATION '{folder}'"
+    )
     try:
         _in_table_order(df, spark, table).write.insertInto(staging)
-        written = partition_dates(spark, staging, column)
-        if len(written) < spark.sql(f"SHOW PARTITIONS {quote(staging)}").count():
-            raise ValueError(f"rows without {column} can't be stored in {table}")
+        dates_written = partition_dates(spark, staging, column)
+        written = partitions(spark, staging)
+        if any(_NULL_PARTITION in values.values() for values in written.values()):
+            raise ValueError(f"rows without {' or '.join(levels)} can't be stored in {table}")
     finally:
         spark.sql(f"DROP TABLE {quote(staging)}")  # an external table: its files stay
-    stored = set(partition_dates(spark, table, column))
-    for d in written:
-        part = f"PARTITION ({quote(column)} = DATE'{d.isoformat()}')"
-        place = f"LOCATION '{folder}/{column}={d.isoformat()}'"
-        spark.sql(f"ALTER TABLE {quote(table)} {part} SET {place}" if d in stored else f"ALTER TABLE {quote(table)} ADD {part} {place}")
-    for d in sorted(stored - set(written)):
-        if scope is None or d in scope:
-            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({quote(column)} = DATE'{d.isoformat()}')")
+    stored = partitions(spark, table)
+
+    def spec(values: dict[str, str]) -> str:
+        return f"PARTITION ({', '.join(f"{quote(c)} = '{v}'" for c, v in values.items())})"
+
+    for name in written.keys() & stored.keys():
+        spark.sql(f"ALTER TABLE {quote(table)} {spec(written[name])} SET LOCATION '{folder}/{name}'")
+    if added := [f"{spec(written[name])} LOCATION '{folder}/{name}'" for name in sorted(written.keys() - stored.keys())]:
+        spark.sql(f"ALTER TABLE {quote(table)} ADD {' '.join(added)}")
+    for name in stored.keys() - written.keys():
+        if name in names if parts is not None else dates is None or stored[name][column] in days:
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {spec(stored[name])}")
     spark.catalog.refreshTable(table)
-    return written
+    return dates_written
 
 
-def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table as a whole, also when ``df`` is computed from it.
+def _version_folder(spark: SparkSession, name: str) -> str:
+    """Where a new version of a table's files goes: beside the tables of its namespace."""
+    database, _, own = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    return f"{home}/_versions/{own}"
 
-    The new content is written to a staging table first; only when that write
-    has succeeded are the tables swapped by renames, so a failed write leaves
-    the previous content in place and readable.
+
+def replace_table(df: DataFrame, table: str) -> None:
+    """Replace an unpartitioned table as a whole, also when ``df`` is computed from it.
+
+    The new content is written to a folder of its own first; then one statement points
+    the table to it. A job stopped at any moment leaves the old or the new content.
     """
     spark = df.sparkSession
-    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    writer = df.write.format("parquet").mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.saveAsTable(staging)
     if not table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
+        df.write.format("parquet").mode("error").saveAsTable(table)
         return
-    retired = f"{table}__retired_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(retired)}")
-    spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
-    spark.sql(f"DROP TABLE {quote(retired)}")
+    folder = _version_folder(spark, f"{table}__new_{uuid.uuid4().hex[:12]}")
+    _in_table_order(df, spark, table).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)

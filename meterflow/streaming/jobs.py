@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.plans.common import read_state
 from meterflow.plans.dimensions import sync_snapshots
-from meterflow.plans.pipeline import PipelineTables, refresh_dates
+from meterflow.plans.pipeline import PipelineTables, refresh_parts
 from meterflow.schemas import DAILY_COLUMNS, READING_COLUMNS, TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.tables import Workspace, new_workspace
+from meterflow.sources.tables import Part, Workspace, new_workspace
 from meterflow.streaming.feeds import FeedSource, folder_sources, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
 
@@ -45,7 +44,7 @@ def ingest_reading_streams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def continuous_meter_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the feeds; after each micro-batch refresh enriched rows and rollups of its dates.
+    """Stream the feeds; after each micro-batch refresh enriched rows and rollups of its parts.
 
     The topology is synced first; multipliers are used as given. Returns the
     stored daily rollup once every available row is processed.
@@ -68,10 +67,10 @@ def refresh_continuously(
         ws.table("iot_scd"), topology_table, ws.table("iot_scd_joined"),
         ws.table("iot_hour"), ws.table("iot_day"), ws.table("iot_region"),
     )
-    def refresh(session: SparkSession, touched: list[date]) -> None:
+    def refresh(session: SparkSession, touched: list[Part]) -> None:
         topology = session.table(topology_table).select(*TOPOLOGY_COLUMNS)
         mult = inputs.multipliers(session)
-        refresh_dates(session, ws, tables, mult, topology, touched)
+        refresh_parts(session, ws, tables, mult, topology, touched)
 
     ingest_feeds(
         spark,
