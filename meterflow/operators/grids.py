@@ -54,16 +54,6 @@ def meters_in_range(state: DataFrame, start: datetime | str, end: datetime | str
     return state.where((ts >= instant(start)) & (ts <= instant(end))).select("meter_id").distinct()
 
 
-def missing_slots(state: DataFrame, start: datetime | str, end: datetime | str, step_minutes: int = 15) -> DataFrame:
-    """Expected slots of the range's meters with no state row holding a value there."""
-    ts = F.col("reading_timestamp")
-    grid = time_grid(meters_in_range(state, start, end), start, end, step_minutes)
-    present = state.where(
-        (ts >= instant(start)) & (ts <= instant(end)) & F.col("reading_value").isNotNull()
-    ).select("meter_id", "reading_timestamp")
-    return grid.join(present, ["meter_id", "reading_timestamp"], "left_anti")
-
-
 def slot_completeness(
     state: DataFrame,
     first: date,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.readings import stamp_batch
 from meterflow.operators.grids import date_grid, interval_grid
-from meterflow.operators.multipliers import duplicate_keys, update_audit
+from meterflow.operators.multipliers import check_updates, duplicate_keys, update_audit
 from meterflow.operators.topology import (
     consecutive_diffs,
     coverage_gaps,
@@ -294,8 +294,9 @@ def partition_multipliers_by_date(spark: SparkSession, folder: str) -> DataFrame
 
 
 def merge_multiplier_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Corrections applied in place to the stored multipliers; unmatched ones ignored."""
+    """Corrections applied in place to the stored multipliers; unmatched ones ignored, conflicting ones an error before any write."""
     inputs = InputFolder(folder)
+    check_updates(inputs.multiplier_updates(spark))
     ws = new_workspace(spark, "multiplier_merge")
     table = ws.table("meter_voltage")
     reset_multiplier_table(spark, table, inputs.multipliers(spark))

@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.multipliers import missing_days
+from meterflow.functions.readings import exact_sum
+from meterflow.functions.time import utc_date
+from meterflow.operators.enrich import enrich
+from meterflow.operators.multipliers import check_updates, missing_days
 from meterflow.operators.rollups import (
     region_daily_totals as region_totals,
     rollup_daily as daily,
@@ -16,6 +19,7 @@ from meterflow.operators.rollups import (
     totals_by_date,
 )
 from meterflow.operators.topology import unplaced_readings
+from meterflow.operators.upsert import public_state, upsert_latest
 from meterflow.plans.common import (
     enriched_for,
     latest_topology,
@@ -33,11 +37,12 @@ from meterflow.plans.pipeline import (
     refresh_parts,
     store_enriched,
 )
-from meterflow.plans.state_jobs import UPSERT_LATEST_READINGS_SQL
+from meterflow.plans.state_jobs import READINGS_SQL, UPSERT_LATEST_READINGS_SQL
 from meterflow.schemas import (
     DAILY_COLUMNS,
     ENRICHED_COLUMNS,
     HOURLY_COLUMNS,
+    READING_COLUMNS,
     REGION_COLUMNS,
     TOPOLOGY_COLUMNS,
 )
@@ -162,6 +167,24 @@ SELECT reading_date, count(*) AS readings,
 FROM ({ENRICH_READINGS_SQL}) GROUP BY reading_date
 """
 
+LATE_CORRECTION_IMPACT_SQL = f"""
+WITH o AS ({ROLLUP_DAILY_SQL.replace(READINGS_SQL, "SELECT 1 AS feed, * FROM meter_readings_1")}),
+n AS ({ROLLUP_DAILY_SQL}),
+changes AS (
+  SELECT n.reading_date, o.meter_id IS NULL AS added,
+         o.reading_value_sum_day AS ov, n.reading_value_sum_day AS nv,
+         o.reading_value_multiplier_sum_day AS om, n.reading_value_multiplier_sum_day AS nm
+  FROM n LEFT JOIN o ON o.reading_date = n.reading_date AND o.meter_id = n.meter_id
+)
+SELECT reading_date, count(*) AS restated_rows, count(*) FILTER (WHERE added) AS new_rows,
+       sum(coalesce(nv, 0) - coalesce(ov, 0)) AS value_change, sum(abs(coalesce(nv, 0) - coalesce(ov, 0))) AS value_abs_change,
+       sum(coalesce(nm, 0) - coalesce(om, 0)) AS multiplied_change,
+       sum(abs(coalesce(nm, 0) - coalesce(om, 0))) AS multiplied_abs_change
+FROM changes
+WHERE added OR ov IS DISTINCT FROM nv OR om IS DISTINCT FROM nm
+GROUP BY reading_date
+"""
+
 READINGS_WITHOUT_REGION_SQL = f"""
 WITH state AS ({UPSERT_LATEST_READINGS_SQL}), topo AS ({LATEST_TOPOLOGY_SQL})
 SELECT meter_id, reading_date, count(*) AS unplaced_rows
@@ -292,6 +315,8 @@ def refresh_rollups_for_dates(spark: SparkSession, folder: str) -> DataFrame:
     intervals are recomputed. Returns the stored region rollup.
     """
     inputs = InputFolder(folder)
+    corrections = inputs.multiplier_updates(spark)
+    check_updates(corrections)  # before anything is stored
     ws = new_workspace(spark, "refresh_dates")
     snapshots = inputs.topology_snapshots(spark)
     ids = snapshot_ids(snapshots)
@@ -313,7 +338,6 @@ def refresh_rollups_for_dates(spark: SparkSession, folder: str) -> DataFrame:
     refresh_parts(spark, ws, tables, spark.table(mult_table), topo, None)
 
     state_dates = partition_dates(spark, state)
-    corrections = inputs.multiplier_updates(spark)
     corrected = merge_multiplier_updates_into(spark, mult_table, corrections)
     changed = corrections.where(F.col("reading_date").isin([d for d in corrected if d in state_dates]))
     changed = changed.select("meter_id", "reading_date")
@@ -374,6 +398,44 @@ def region_rollup_restatement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, how many daily totals the late feeds restate, and by how much in sum.
+
+    Only readings of meter-days that the late batch mentions are upserted and summed, with and without the batch.
+    """
+    inputs = InputFolder(folder)
+    first, late = inputs.feed(spark, 1), inputs.readings(spark, [f for f in inputs.feeds if f != 1])
+    return correction_impact(first, late, inputs.multipliers(spark), latest_topology(spark, inputs))
+
+
+def correction_impact(readings: DataFrame, late: DataFrame, multipliers: DataFrame, topology: DataFrame) -> DataFrame:
+    """Restated and new daily totals per date, once ``late`` is merged into ``readings``, and their change in sum."""
+    day = utc_date("reading_timestamp").alias("reading_date")
+    mentioned = late.select("meter_id", day).where("meter_id is not null and reading_date is not null").distinct()
+    known = readings.select(*READING_COLUMNS, day).join(mentioned, ["meter_id", "reading_date"], "left_semi")
+    known, late = known.select(*READING_COLUMNS), late.select(*READING_COLUMNS)
+    days = [r[0] for r in mentioned.select("reading_date").distinct().collect()]
+    old, new = (
+        daily(enrich(public_state(upsert_latest(rows)), multipliers, topology, days)) for rows in (known, known.unionByName(late))
+    )
+    sums = {"value": "reading_value_sum_day", "multiplied": "reading_value_multiplier_sum_day"}
+    old = old.select("reading_date", "meter_id", F.lit(True).alias("known"), *(F.col(c).alias(f"old_{k}") for k, c in sums.items()))
+    both = new.join(old, ["reading_date", "meter_id"], "left")
+    same = F.col("known").isNotNull()
+    for k, c in sums.items():
+        same = same & _close(F.col(f"old_{k}"), F.col(c))
+    change = {k: F.coalesce(F.col(c), F.lit(0.0)) - F.coalesce(F.col(f"old_{k}"), F.lit(0.0)) for k, c in sums.items()}
+    restated = both.where(~same).select("reading_date", "known", *(v.alias(k) for k, v in change.items()))
+    return restated.groupBy("reading_date").agg(
+        F.count(F.lit(1)).alias("restated_rows"),
+        F.count(F.when(F.col("known").isNull(), 1)).alias("new_rows"),
+        exact_sum("value").alias("value_change"),
+        exact_sum(F.abs("value")).alias("value_abs_change"),
+        exact_sum("multiplied").alias("multiplied_change"),
+        exact_sum(F.abs("multiplied")).alias("multiplied_abs_change"),
+    )
+
+
 def readings_without_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter and date, state rows no interval of the latest snapshot holds."""
     inputs = InputFolder(folder)

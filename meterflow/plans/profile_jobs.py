@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators.grids import missing_slots, slot_completeness, time_grid
+from meterflow.operators.grids import slot_completeness, time_grid
 from meterflow.operators.profiles import (
     high_water_marks,
     late_arrival_profile as lateness,
@@ -15,6 +15,7 @@ from meterflow.operators.profiles import (
     reading_type_profile as type_profile,
     row_counts,
 )
+from meterflow.operators.slots import day_timeline, missing_slots
 from meterflow.plans.common import state_of
 from meterflow.plans.state_jobs import READINGS_SQL, UPSERT_LATEST_READINGS_SQL
 from meterflow.sources.inputs import InputFolder
@@ -97,6 +98,21 @@ SELECT d.meter_id, d.reading_date, CAST(coalesce(p.n, 0) AS INTEGER) AS present_
 FROM days d LEFT JOIN present p USING (meter_id, reading_date)
 """
 
+METER_DAY_TIMELINE_SQL = f"""
+WITH state AS ({UPSERT_LATEST_READINGS_SQL}),
+days AS (SELECT meter_id, reading_date, min(reading_timestamp) FILTER (WHERE reading_value IS NOT NULL) AS first_reading,
+                max(reading_timestamp) FILTER (WHERE reading_value IS NOT NULL) AS last_reading
+         FROM state GROUP BY meter_id, reading_date),
+filled AS (SELECT meter_id, reading_date, epoch_us(reading_timestamp) // 900000000 % 96 AS slot FROM state
+           WHERE reading_value IS NOT NULL AND epoch_us(reading_timestamp) % 900000000 = 0
+           UNION ALL SELECT meter_id, reading_date, unnest([-1, 96]) FROM days),
+runs AS (SELECT meter_id, reading_date,
+                lead(slot) OVER (PARTITION BY meter_id, reading_date ORDER BY slot) - slot - 1 AS missing FROM filled)
+SELECT meter_id, reading_date, first_reading, last_reading, CAST(max(missing) AS INTEGER) AS longest_missing_run
+FROM days JOIN runs USING (meter_id, reading_date)
+GROUP BY ALL
+"""
+
 
 def reading_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and exact raw channel code: rows, rows without a value, known or not."""
@@ -141,9 +157,16 @@ def meter_time_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_reading_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected slots of the window for which a meter's state holds no value."""
-    state = state_of(spark, InputFolder(folder))
-    return missing_slots(state, WINDOW_START, WINDOW_END, SLOT_MINUTES)
+    """Expected slots of the window for which a meter's state holds no value.
+
+    The state has a value wherever any feed row had one, so the feeds are read directly.
+    """
+    return missing_slots(InputFolder(folder).readings(spark), WINDOW_START, WINDOW_END, SLOT_MINUTES)
+
+
+def meter_day_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter and day: the first and last reading with a value and the longest run of missing slots."""
+    return day_timeline(InputFolder(folder).readings(spark), SLOT_MINUTES)
 
 
 def daily_slot_completeness(spark: SparkSession, folder: str) -> DataFrame:

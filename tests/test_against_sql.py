@@ -32,6 +32,7 @@ CASES = {
     "meter_refresh_all": (ej.meter_refresh_all, ej.ROLLUP_DAILY_SQL),
     "refresh_rollups_for_dates": (ej.refresh_rollups_for_dates, ej.REFRESH_ROLLUPS_FOR_DATES_SQL),
     "region_rollup_restatement": (ej.region_rollup_restatement, ej.REGION_ROLLUP_RESTATEMENT_SQL),
+    "late_correction_impact": (ej.late_correction_impact, ej.LATE_CORRECTION_IMPACT_SQL),
     "readings_without_region": (ej.readings_without_region, ej.READINGS_WITHOUT_REGION_SQL),
     "missing_multiplier_days": (ej.missing_multiplier_days, ej.MISSING_MULTIPLIER_DAYS_SQL),
     "cluster_enriched_readings": (ej.cluster_enriched_readings, ej.ENRICH_READINGS_SQL),
@@ -59,6 +60,7 @@ CASES = {
     "distinct_load_slots": (pj.distinct_load_slots, pj.DISTINCT_LOAD_SLOTS_SQL),
     "meter_time_grid": (pj.meter_time_grid, pj.METER_TIME_GRID_SQL),
     "missing_reading_slots": (pj.missing_reading_slots, pj.MISSING_READING_SLOTS_SQL),
+    "meter_day_timeline": (pj.meter_day_timeline, pj.METER_DAY_TIMELINE_SQL),
     "daily_slot_completeness": (pj.daily_slot_completeness, pj.DAILY_SLOT_COMPLETENESS_SQL),
 }
 
