@@ -98,9 +98,8 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of four fifths of them."""
-    docs = table(spark, folder, "documents")
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out())
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out())
+    labelled = labelled_texts(docs, labels, "toxic", 20_000).select("text", F.col("label").alias("toxic"))
     scored = score_toxicity(docs, learn_toxicity(docs, labelled))
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")

@@ -39,8 +39,13 @@ PAGES = [
     <p>[2]</p></article><footer>[12]</footer></body>""",
     """<body><article data-main="yes"><p>[3]</p></article><aside>[9]</aside><footer>[11]</footer></body>""",
     """<body><article data-main="yes"><h1>[6]</h1><p>[5]</p><p>[1]</p></article><div class="banner">[9]</div></body>""",
-    """<body><div class="content" data-main="yes"><p>[60]</p><p>[4]</p><p>[30]</p></div><div class="comments"><p>[60]</p><p>[50]</p><p>[2]</p><p>[70]</p></div>
+    """<body><div class="content" data-main="yes"><p>[60]</p><p>[4]</p><ul><li><a>[4]</a></li><li><a>[2]</a> [9]</li><li><a>[6]</a></li></ul><p>[30]</p></div><div class="comments"><p>[60]</p><p>[50]</p><p>[2]</p><p>[70]</p></div>
     <ul class="comments"><li>[40]</li><li><p>[30]</p></li></ul></body>""",
     """<body><nav><a>[1]</a></nav><article data-main="yes"><h1>[3]</h1><p>[10]</p><ul><li>[4]</li><li>[6]</li><li>[3]</li></ul><p>[9]</p><ol><li>[2]</li>
     <li>[3]</li><li>[8]</li><li>[1]</li></ol></article><div class="comments"><div><p>[50]</p></div><div><p>[40]</p></div></div></body>""",
+    """<body><nav><ul><li><a>[1]</a></li></ul></nav><article data-main="yes"><h1>[5]</h1><p>[30]</p><ul><li><a>[5]</a></li><li><a>[3]</a></li><li>[7]</li></ul>
+    <p>[25]</p><p><a>[4]</a></p></article><aside><ul><li><a>[5]</a></li><li><a>[3]</a></li></ul></aside><footer>[6]</footer></body>""",
+    """<body><article data-main="yes"><h1>[7]</h1><p>[50]</p><ul><li><a>[2]</a></li><li>[3]</li></ul><p>[40]</p><ul><li><a>[4]</a></li><li><a>[1]</a></li></ul>
+    <h2>[3]</h2><ol><li><a>[3]</a></li><li>[2]</li><li>[5]</li></ol><p>[30]</p></article><footer>[6]</footer></body>""",
+    """<body><main data-main="yes"><p>[35]</p><ul><li>[2]</li><li><a>[2]</a></li><li>[4]</li></ul><p>[60]</p><ul><li><a>[6]</a></li></ul></main></body>""",
 ]

@@ -54,17 +54,18 @@ def learn_profiles(
 ) -> dict[str, np.ndarray]:
     """A profile for each language in ``labelled``; rows without a language or letters teach nothing.
 
-    At most about ``per_language`` texts of each language are used, chosen by a
-    hash of the text. The result has one vector for each language.
+    At most about ``per_language`` different texts of each language are used, chosen by a
+    hash of the text; copies teach once. The result has one vector for each language.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h")
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "h").distinct().groupBy("lang").count().collect()}
     if not counts:
         return {}
     parts = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < parts[F.col("lang")] * 1_000_000)
+    drawn = F.pmod(F.xxhash64("h"), F.lit(1_000_000)) < parts[F.col("lang")] * 1_000_000
+    chosen = rows.where(drawn).groupBy("lang", "h").agg(F.first("text").alias("text"))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = LetterVectors(), {}

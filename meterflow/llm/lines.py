@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from .common import stored
 
 _SPACES = r"[ \t\r\x0B\f]+"
+#: Bits of the bitmap that marks the lines to compare.
+BITS = 1 << 26
 
 
 def _words(line: Column) -> Column:
@@ -108,6 +110,34 @@ def near_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _bitmap(places: DataFrame) -> DataFrame:
+    """The bits at ``place`` (0 to ``BITS`` - 1), as rows of ``block`` and its ``words`` of 64 bits: 8 MB at most."""
+    powers = F.array(*(F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)))
+    bit = F.get(powers, (F.col("place") % 64).cast("int"))
+    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    entries = F.collect_list(F.struct((F.col("word") % 512).cast("int").alias("at"), "bits"))
+    blocks = words.groupBy(F.shiftright("word", 9).alias("block")).agg(F.map_from_entries(entries).alias("found"))
+    every = F.sequence(F.lit(0), F.lit(511))
+    filled = F.transform(every, lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0).cast("long")))
+    return blocks.select("block", filled.alias("words"))
+
+
+def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
+    """``h``, ``first`` and ``words`` of the ``wanted`` lines, found by the ``_row`` and ``no`` where they first occur.
+
+    A bitmap of the wanted places goes to every task, so only lines that are wanted, or share a bit with
+    one, are shuffled, and not all texts.
+    """
+    place = F.pmod(F.xxhash64("_row", "no"), F.lit(BITS))
+    bits = stored(_bitmap(wanted.select(place.alias("place"))))
+    lines = docs.select("_row", F.posexplode(F.split(text_col, "\n")).alias("no", "line")).withColumn("place", place)
+    lines = lines.withColumn("block", F.shiftright("place", 15)).join(F.broadcast(bits), "block")
+    in_bitmap = F.getbit(F.get("words", (F.shiftright("place", 6) % 512).cast("int")), (F.col("place") % 64).cast("int")) == 1
+    lines = lines.where(in_bitmap).select("_row", "no", "line")
+    found = lines.join(wanted, ["_row", "no"]).select("h", "first", _words(F.col("line")).alias("words"))
+    return found.dropDuplicates(["h"])
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 6) -> DataFrame:
     """Remove every line that occurs earlier, in any document, with at most one word edited.
 
@@ -133,19 +163,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .agg(F.min(F.struct("id", "_row", "no", "halves")).alias("first"), F.count("*").alias("copies"))
         .select("h", F.struct("first.id", "first._row", "first.no").alias("first"), "first.halves", "copies")
     )
-    halves = distinct.select("h", "first", F.explode("halves").alias("half"))
+    halves = distinct.select("h", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
-    wanted = halves.join(common, "half", "left_semi").select("h", "first").distinct()
-    by_row = wanted.groupBy("first._row").agg(F.collect_list(F.struct("first", "h")).alias("wanted"))
-    candidates = stored(
-        docs.select("_row", F.split(text_col, "\n").alias("lines"))
-        .join(by_row, "_row")
-        .select("lines", F.explode("wanted").alias("w"))
-        .select("w.h", "w.first", _words(F.get("lines", F.col("w.first.no"))).alias("words"))
-        .dropDuplicates(["h"])
-    )
-    near = near_lines(candidates).withColumn("near", F.lit(True))
-    marks = distinct.join(near, "h", "left").where("copies > 1 or near").select("h", "first", "near")
+    sharing = halves.join(common, "half", "left_semi").select("h").distinct()
+    wanted = stored(distinct.join(sharing, "h", "left_semi").select("h", "first", "first._row", "first.no"))
+    near = near_lines(stored(_texts_of(docs, wanted, text_col))).withColumn("near", F.lit(True))
+    # stored, so that both sides of the next join are plain shuffles, which Spark splits where a line is very common
+    marks = stored(distinct.join(near, "h", "left").where("copies > 1 or near").select("h", "first", "near"))
     dropped = (
         lines.join(marks, "h")
         .where("near or first._row <> _row or first.no <> no")
@@ -155,12 +179,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = F.split(text_col, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_dropped"))
     rest = F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")
+    breaks = F.octet_length(text_col) - F.octet_length(F.replace(text_col, F.lit("\n"), F.lit("")))
     return (
-        docs.join(dropped, "_row", "left")
+        docs.join(dropped.hint("shuffle_hash"), "_row", "left")  # the texts needn't be sorted
         .withColumns(
             {
                 text_col: F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(rest),
-                "n_lines": F.coalesce(F.size(parts), F.lit(0)).cast("long"),
+                "n_lines": F.coalesce(breaks + 1, F.lit(0)).cast("long"),
                 "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
             }
         )

@@ -31,6 +31,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text isn't shown as text.
 HIDDEN = frozenset("script style head template noscript svg annotation annotation-xml mphantom object iframe canvas audio video".split())
+#: What may stand in a page's head; any other tag ends a head that was left open.
+_HEAD = frozenset("title base link meta style script noscript template".split())
 #: The page itself. Text right inside of these is a block of its own.
 _PAGE = frozenset(("", "html", "body"))
 _PAGE_TRAITS = frozenset(("page", "tag html", "tag body"))
@@ -40,6 +42,8 @@ _CONTAINS = frozenset("ul ol dl table tbody thead select article section div td
 _ENDS_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+#: Blocks of running text. Right inside the page they say more about themselves than the page does.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 #: Elements whose content is no markup.
 _RAW = {t: re.compile(f"</{t}[^>]*>", re.I) for t in ("script", "style", "title", "textarea")}
 #: A comment, a declaration, a tag, or a tag that the end of the page cuts off.
@@ -66,7 +70,7 @@ class Block:
     main: bool | None = None
     chars: int = 0
     linked: int = 0
-    loose: bool = False  # text right inside the page, outside any block element
+    loose: bool = False  # text or a block of prose right inside the page, outside any container
 
     def features(self) -> list[str]:
         size = 0 if not self.chars else 1 + sum(self.chars > n for n in (20, 80, 250))
@@ -81,7 +85,8 @@ class _Tree:
         self.blocks = [Block(-1, ["page"])]
         self.runs: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
-        self._links = self._hidden = 0
+        self._links = 0
+        self._hidden: list[str] = []  # open elements whose text isn't shown
         self._parts: list[str] = []
 
     def feed(self, html: str) -> None:
@@ -129,11 +134,10 @@ class _Tree:
         return 0
 
     def _start_tag(self, tag: str, attributes: str, closed: bool) -> None:
-        if tag in HIDDEN:
-            self._hidden += not closed
+        self._end_hidden(tag)
+        if tag in HIDDEN or (self._hidden and tag == "foreignobject"):
+            self._hidden += [] if closed else [tag]
             return
-        if tag == "body":
-            self._hidden = 0
         if self._hidden:
             return
         if tag in INLINE:
@@ -157,13 +161,25 @@ class _Tree:
                 traits += [f"name {n}" for n in _NAME.findall("".join(values).lower())]
         traits = list(dict.fromkeys(traits))
         parent = self._open[-1][1]
-        self.blocks.append(Block(parent, traits, self.blocks[parent].main if mark is None else mark == "yes"))
+        main = self.blocks[parent].main if mark is None else mark == "yes"
+        self.blocks.append(Block(parent, traits, main, loose=tag in _PROSE and self._open[-1][0] in _PAGE))
         if tag not in VOID and not closed:
             self._open.append((tag, len(self.blocks) - 1))
 
+    def _end_hidden(self, tag: str) -> None:
+        """End hidden elements that were left open and can't contain ``tag``."""
+        if tag == "body":
+            self._hidden = []
+        elif self._hidden == ["head"] and tag not in _HEAD:
+            self._hidden = []
+        elif self._hidden and self._hidden[-1] == "svg" and tag in _ENDS_P:
+            del self._hidden[self._hidden.index("svg") :]
+
     def _end_tag(self, tag: str) -> None:
-        if tag in HIDDEN:
-            self._hidden = max(0, self._hidden - 1)
+        if tag in self._hidden:
+            del self._hidden[len(self._hidden) - 1 - self._hidden[::-1].index(tag) :]
+        elif tag in HIDDEN:
+            return
         elif self._hidden:
             return
         elif tag == "a":
@@ -202,7 +218,7 @@ class ContentModel:
 
     def chances(self, blocks: list[Block]) -> list[float]:
         """The probability of each block to be main text."""
-        # the page tells nothing about loose text, which is as likely main text as any block, or as not if there is no other
+        # the page tells nothing about loose blocks, which are as likely main text as any block, or as not if there is no other
         share = self.share if any(not b.loose and b.traits[0] not in _PAGE_TRAITS for b in blocks) else 0.5
         loose = ((1 - share, share),) * 2
         own = []

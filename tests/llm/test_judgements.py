@@ -117,6 +117,40 @@ def test_text_outside_blocks_and_around_drawings_and_formulas():
     assert main_text(page, model) == f"{story} after\n{story}, so x=2."
 
 
+def test_elements_left_open():
+    model, story = learn_content_model(), " ".join(["word"] * 60)
+    assert main_text(f"<html><head><title>t</title><meta x><p>{story}</p><p>{story} end.</p>", model) == f"{story}\n{story} end."
+    assert main_text(f"<article><p>{story}<svg><path d=x><g><text>no</text><p>{story} after</p></article>", model) == f"{story}\n{story} after"
+    drawing = "<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg>"
+    assert main_text(f"<article><p>{story} {drawing}end</p></article>", model) == f"{story} end"
+
+
+def test_paragraphs_right_inside_the_page():
+    model, story = learn_content_model(), " ".join(["word"] * 60)
+    for start in ("", "<head><title>t</title>", "<html><head><title>t</title></head><body>"):
+        page = f"{start}<h1>About it</h1><p>{story}</p><p>The end of it.</p>"
+        assert main_text(page, model) == f"About it\n{story}\nThe end of it."
+        menu = "<nav><ul><li><a href=/>Home</a></li></ul></nav>"
+        assert main_text(f"{start}{menu}<p>{story}</p><footer><p>(c) us</p></footer>", model) == story
+
+
+def test_linked_list_items_of_an_article_stay():
+    model, story = learn_content_model(), " ".join(["word"] * 60)
+    links = "<ul><li><a href=/x/>One link</a></li><li>and more</li></ul>"
+    page = f"<body><nav>{links}</nav><article><p>{story}</p>{links}<p>{story}</p></article><aside>{links}</aside><footer>(c)</footer></body>"
+    assert main_text(page, model) == f"{story}\nOne link\nand more\n{story}"
+
+
+def test_a_language_known_mostly_from_copies_of_one_text(spark):
+    rng = random.Random(2)
+    texts = [(i, _text(rng, lang, 80), lang, None, None, "") for i, lang in enumerate(["xa", "xb"] * 60)]
+    copied = spark.range(1_000_000).selectExpr("id doc_id", "'zzo pli' text", "'xb' lang", "'' source", "0 toxic", "'' score")
+    profiles = learn_profiles(spark.createDataFrame(texts, DOCS).union(copied), per_language=50)
+    assert set(profiles) == {"xa", "xb"}
+    found = identify_language(spark.createDataFrame(texts, DOCS), profiles)
+    assert {(r.doc_id, r.lang_pred) for r in found.collect()} == {(t[0], t[2]) for t in texts}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert judge_quality(none).count() == 0 and learn_profiles(none) == {} and learn_toxicity(none, none) is None
