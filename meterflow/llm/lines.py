@@ -41,21 +41,22 @@ def _halves(words: Column) -> Column:
 
 
 def _edit_keys(lines: DataFrame) -> DataFrame:
-    """``key``, ``at``, ``h`` and ``first`` for each word left out of a line and each gap in it."""
-    words = lines.select("h", "first", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
+    """``key``, ``line`` and ``at`` for each word left out of a line and each gap in it.
+
+    ``line`` is twice the line's ``place``, plus one where a word is left out.
+    """
+    words = lines.select("place", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
     words = words.select(
-        "h",
-        "first",
+        "place",
         "n",
         "at",
         F.xxhash64("word", "at").alias("from_start"),
         F.xxhash64("word", F.col("n") - F.col("at")).alias("from_end"),
     )
-    line = Window.partitionBy("h")
+    line = Window.partitionBy("place")
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = words.select(
-        "h",
-        "first",
+        "place",
         "n",
         "at",
         F.bit_xor("from_start").over(so_far).bitwiseXOR(F.col("from_start")).alias("before"),
@@ -63,58 +64,51 @@ def _edit_keys(lines: DataFrame) -> DataFrame:
         "from_start",
         "from_end",
     )
-    at, n, before, after = (F.col(c) for c in ("at", "n", "before", "after"))
+    at, n, before, after, twice = (F.col(c) for c in ("at", "n", "before", "after", "twice"))
     left_out = F.xxhash64(at, n - 1, before, after)
     gap = F.xxhash64(at, n, before, after.bitwiseXOR(F.col("from_end")))
     last_gap = F.when(at == n - 1, F.xxhash64(at + 1, n, before.bitwiseXOR(F.col("from_start")), F.lit(0).cast("long")))
-    return sums.select(
-        "h",
-        "first",
-        F.explode(
-            F.array(
-                F.struct(left_out.alias("key"), at.alias("at"), F.lit(1).alias("skip")),
-                F.struct(gap.alias("key"), at.alias("at"), F.lit(0).alias("skip")),
-                F.struct(last_gap.alias("key"), (at + 1).alias("at"), F.lit(0).alias("skip")),
-            )
-        ).alias("edit"),
-    ).select("h", "first", "edit.*").where("key is not null")
-
-
-def _without(words: str, at: str, skip: str) -> Column:
-    """A line's words but for ``skip`` words from position ``at``."""
-    rest = F.col(at) + F.col(skip)
+    edits = F.array(
+        F.struct(left_out.alias("key"), (twice + 1).alias("line"), at.alias("at")),
+        F.struct(gap.alias("key"), twice.alias("line"), at.alias("at")),
+        F.struct(last_gap.alias("key"), twice.alias("line"), (at + 1).alias("at")),
+    )
+    return sums.withColumn("twice", F.col("place") * 2).select(F.inline(edits)).where("key is not null")
+
+
+def _without(words: str, at: str, line: str) -> Column:
+    """A line's words, without the one at ``at`` if ``line`` is odd."""
+    rest = F.col(at) + (F.col(line) % 2).cast("int")
     return F.concat(F.slice(words, F.lit(1), F.col(at)), F.slice(words, rest + 1, F.size(words) - rest))
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """``h`` of the lines that are within one word edit of an earlier one.
+    """``place`` of the lines that are within one word edit of an earlier one.
 
-    ``lines`` has distinct lines: ``h``, ``first`` (comparable: where it first occurs) and ``words``.
+    ``lines`` has distinct lines: ``words`` and ``place``, a number that grows in the order of the lines.
     """
-    keys = _edit_keys(lines.select("h", "first", "words"))
-    earliest = keys.groupBy("key").agg(
-        F.min(F.struct("first", "h", "skip")).alias("to"), F.max("first").alias("latest")
-    )
+    keys = _edit_keys(lines)
+    earliest = keys.groupBy("key").agg(F.min("line").alias("other"), F.max("line").alias("latest"))
     near = (
-        keys.join(earliest.where("to.first < latest"), "key")
-        .where("first > to.first")
-        .select("h", "at", "skip", F.col("to.h").alias("other"), F.col("to.skip").alias("other_skip"))
+        keys.join(earliest.where("shiftright(other, 1) < shiftright(latest, 1)").drop("latest"), "key")
+        .where("shiftright(line, 1) > shiftright(other, 1)")
+        .select(F.shiftright("line", 1).alias("place"), F.shiftright("other", 1).alias("other_place"), "line", "other", "at")
     )
-    texts = lines.select("h", "words")
+    texts = lines.select("place", "words")
     return (
-        near.join(texts, "h")
-        .join(texts.select(F.col("h").alias("other"), F.col("words").alias("other_words")), "other")
-        .where(_without("words", "at", "skip") == _without("other_words", "at", "other_skip"))
-        .select("h")
+        near.join(texts, "place")
+        .join(texts.select(F.col("place").alias("other_place"), F.col("words").alias("other_words")), "other_place")
+        .where(_without("words", "at", "line") == _without("other_words", "at", "other"))
+        .select("place")
         .distinct()
     )
 
 
-def _bitmap(places: DataFrame) -> DataFrame:
-    """The bits at ``place`` (0 to ``BITS`` - 1), as rows of ``block`` and its ``words`` of 64 bits: 8 MB at most."""
+def _bitmap(bits: DataFrame) -> DataFrame:
+    """The bits at ``bit`` (0 to ``BITS`` - 1), as rows of ``block`` and its ``words`` of 64 bits: 8 MB at most."""
     powers = F.array(*(F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)))
-    bit = F.get(powers, (F.col("place") % 64).cast("int"))
-    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    power = F.get(powers, (F.col("bit") % 64).cast("int"))
+    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(power).alias("bits"))
     entries = F.collect_list(F.struct((F.col("word") % 512).cast("int").alias("at"), "bits"))
     blocks = words.groupBy(F.shiftright("word", 9).alias("block")).agg(F.map_from_entries(entries).alias("found"))
     every = F.sequence(F.lit(0), F.lit(511))
@@ -123,19 +117,18 @@ def _bitmap(places: DataFrame) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
-    """``h``, ``first`` and ``words`` of the ``wanted`` lines, found by the ``_row`` and ``no`` where they first occur.
+    """``place`` and ``words`` of the ``wanted`` lines, found by the ``_row`` and ``no`` where they first occur.
 
-    A bitmap of the wanted places goes to every task, so only lines that are wanted, or share a bit with
+    A bitmap of the wanted lines goes to every task, so only lines that are wanted, or share a bit with
     one, are shuffled, and not all texts.
     """
-    place = F.pmod(F.xxhash64("_row", "no"), F.lit(BITS))
-    bits = stored(_bitmap(wanted.select(place.alias("place"))))
-    lines = docs.select("_row", F.posexplode(F.split(text_col, "\n")).alias("no", "line")).withColumn("place", place)
-    lines = lines.withColumn("block", F.shiftright("place", 15)).join(F.broadcast(bits), "block")
-    in_bitmap = F.getbit(F.get("words", (F.shiftright("place", 6) % 512).cast("int")), (F.col("place") % 64).cast("int")) == 1
-    lines = lines.where(in_bitmap).select("_row", "no", "line")
-    found = lines.join(wanted, ["_row", "no"]).select("h", "first", _words(F.col("line")).alias("words"))
-    return found.dropDuplicates(["h"])
+    bit = F.pmod(F.xxhash64("_row", "no"), F.lit(BITS))
+    bits = stored(_bitmap(wanted.select(bit.alias("bit"))))
+    lines = docs.select("_row", F.posexplode(F.split(text_col, "\n")).alias("no", "line")).withColumn("bit", bit)
+    lines = lines.withColumn("block", F.shiftright("bit", 15)).join(F.broadcast(bits), "block")
+    in_bitmap = F.getbit(F.get("words", (F.shiftright("bit", 6) % 512).cast("int")), (F.col("bit") % 64).cast("int")) == 1
+    found = lines.where(in_bitmap).select("_row", "no", "line").join(wanted, ["_row", "no"])
+    return found.select("place", _words(F.col("line")).alias("words")).dropDuplicates(["place"])
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 6) -> DataFrame:
@@ -164,10 +157,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .select("h", F.struct("first.id", "first._row", "first.no").alias("first"), "first.halves", "copies")
     )
     halves = distinct.select("h", F.explode("halves").alias("half"))
-    common = halves.groupBy("half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
+    common = halves.groupBy("half").count().where("count > 1").select("half")
     sharing = halves.join(common, "half", "left_semi").select("h").distinct()
-    wanted = stored(distinct.join(sharing, "h", "left_semi").select("h", "first", "first._row", "first.no"))
-    near = near_lines(stored(_texts_of(docs, wanted, text_col))).withColumn("near", F.lit(True))
+    in_order = distinct.join(sharing, "h", "left_semi").select("h", "first").sort("first")
+    wanted = stored(in_order.select("h", "first._row", "first.no", F.monotonically_increasing_id().alias("place")))
+    near = near_lines(stored(_texts_of(docs, wanted.drop("h"), text_col)))
+    near = wanted.join(near, "place").select("h", F.lit(True).alias("near"))
     # stored, so that both sides of the next join are plain shuffles, which Spark splits where a line is very common
     marks = stored(distinct.join(near, "h", "left").where("copies > 1 or near").select("h", "first", "near"))
     dropped = (
