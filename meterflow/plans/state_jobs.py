@@ -354,12 +354,14 @@ def sample_audit_readings(spark: SparkSession, folder: str, n: int = 1000, seed:
     """Exactly ``n`` state rows (all if fewer), chosen by a seeded hash of the key.
 
     Every row has the same chance, and the choice depends on neither
-    partitioning nor row order; Spark plans this as a per-task top-n.
+    partitioning nor row order. The keys are chosen first, so that only
+    the readings of ``n`` keys are merged into state rows.
     """
     from meterflow.operators.sampling import sample_rows
 
-    state = public_state(upsert_latest(InputFolder(folder).readings(spark)))
-    return sample_rows(state, READING_KEY, n, seed).select(*STATE_COLUMNS)
+    readings, _ = split_keyable(InputFolder(folder).readings(spark))
+    chosen = sample_rows(readings.select(*READING_KEY).distinct(), READING_KEY, n, seed)
+    return public_state(upsert_latest(readings.join(chosen, READING_KEY, "left_semi")))
 
 
 def preview_readings(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
