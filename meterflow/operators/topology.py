@@ -7,9 +7,12 @@ equal to NULL; a snapshot holds each key once after exact repeats are removed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime
+from itertools import chain, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,6 +202,80 @@ def coverage_gaps(topology: DataFrame, window_start: datetime | str, window_end:
     return inner.unionByName(tail).unionByName(uncovered)
 
 
+def held_stretches(intervals: Iterable[dict]) -> Iterator[tuple[dict, int, int]]:
+    """Which of the ``intervals``, given by ascending ``start``, holds when: (interval, from, to).
+
+    The greatest ``(updated, start, end)`` of those that cover an instant holds. Only intervals that
+    may still hold are kept in memory.
+    """
+
+    def pieces() -> Iterator[tuple[int, dict, int, int]]:
+        waiting: list[tuple] = []
+        at = 0
+        for number, new in enumerate(chain(intervals, [None])):
+            while waiting and (new is None or at < new["start"]):
+                *_, holder, top = waiting[0]
+                if top["end"] <= at:
+                    heapq.heappop(waiting)
+                    continue
+                until = top["end"] if new is None else min(top["end"], new["start"])
+                yield holder, top, at, until
+                at = until
+            if new is not None:
+                at = new["start"]
+                updated = float("inf") if new["updated"] is None else -new["updated"]
+                heapq.heappush(waiting, (updated, -new["start"], -new["end"], number, new))
+
+    for _, own in groupby(pieces(), key=lambda piece: piece[0]):
+        _, interval, start, end = next(own)
+        for *_, end in own:
+            pass
+        yield interval, start, end
+
+
+def disjoint_intervals(topology: DataFrame) -> DataFrame:
+    """Cut a meter's overlapping intervals so that one holds at every instant that any of them covers.
+
+    Where several cover an instant, the one updated last holds (then the one that starts, then that ends last). An
+    interval that another interrupts gives several rows, one that never holds gives none, and
+    rows of different intervals are never joined. Intervals that can hold no instant are left out.
+
+    Only intervals in a chain of overlaps are compared, each chain by itself; all others pass as they are.
+    """
+    micros = {"start": "starting_timestamp", "end": "ending_timestamp", "updated": "update_timestamp"}
+    rows = usable_intervals(topology.select(*TOPOLOGY_COLUMNS).distinct()).select(
+        "meter_id", "region", *(F.unix_micros(c).alias(name) for name, c in micros.items())
+    )
+    by_start = Window.partitionBy("meter_id").orderBy("start", "end")
+    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") < reach, 0).otherwise(1)
+    chains = rows.withColumn("opens", opens).withColumn("chain", F.sum("opens").over(by_start))
+    follows = F.coalesce(F.lead("opens").over(by_start), F.lit(1)) == 0
+    marked = chains.withColumn("overlaps", (F.col("opens") == 0) | follows)
+    columns = ["meter_id", "region", *micros]
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        intervals = (row for batch in batches for row in batch.to_pylist())
+        found = []
+        for _, own in groupby(intervals, key=lambda row: (row["meter_id"], row["chain"])):
+            for interval, start, end in held_stretches(own):
+                found.append({**{c: interval[c] for c in columns}, "start": start, "end": end})
+                if len(found) == 10_000:
+                    yield pa.RecordBatch.from_pylist(found, schema=arrow)
+                    found = []
+        yield pa.RecordBatch.from_pylist(found, schema=arrow)
+
+    arrow = pa.schema([(c, pa.string() if c == "region" else pa.int64()) for c in columns])
+    overlapping = marked.where("overlaps").select(*columns, "chain")
+    resolved = (
+        overlapping.repartition("meter_id", "chain")
+        .sortWithinPartitions("meter_id", "chain", "start", "end")
+        .mapInArrow(cut, rows.select(*columns).schema)
+    )
+    every = marked.where(~F.col("overlaps")).select(*columns).unionByName(resolved)
+    return every.withColumns({c: F.timestamp_micros(name) for name, c in micros.items()}).select(*TOPOLOGY_COLUMNS)
+
+
 def latest_cut_requests(cuts: DataFrame) -> DataFrame:
     """Per (meter, cut instant), the request with the latest ``requested_at`` (ties: highest id)."""
     latest = F.max(F.struct("requested_at", "cut_id", "region")).alias("req")

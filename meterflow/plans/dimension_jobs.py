@@ -12,6 +12,7 @@ from meterflow.operators.multipliers import check_updates, duplicate_keys, updat
 from meterflow.operators.topology import (
     consecutive_diffs,
     coverage_gaps,
+    disjoint_intervals,
     invalid_rows,
     meters_per_region_at as region_counts,
     overlapping_pairs,
@@ -46,6 +47,21 @@ FROM meter_topology_snapshots
 WHERE snapshot_id = (SELECT max(snapshot_id) FROM meter_topology_snapshots)
 """
 
+DISJOINT_TOPOLOGY_INTERVALS_SQL = f"""
+WITH iv AS (SELECT *, row_number() OVER (ORDER BY update_timestamp, starting_timestamp, ending_timestamp, meter_id) AS rank
+            FROM ({LATEST_SNAPSHOT_SQL}) WHERE starting_timestamp < ending_timestamp),
+bounds AS (SELECT meter_id, starting_timestamp AS s FROM iv UNION SELECT meter_id, ending_timestamp FROM iv),
+steps AS (SELECT *, lead(s) OVER (PARTITION BY meter_id ORDER BY s) AS e FROM bounds),
+held AS (SELECT steps.meter_id, s, e, max(rank) AS rank FROM steps
+         JOIN iv ON iv.meter_id = steps.meter_id AND starting_timestamp <= s AND e <= ending_timestamp GROUP BY ALL),
+marked AS (SELECT *, coalesce(lag(e) OVER w = s AND lag(rank) OVER w = rank, false) AS goes_on
+           FROM held WINDOW w AS (PARTITION BY meter_id ORDER BY s)),
+numbered AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY meter_id ORDER BY s) AS n FROM marked),
+stretches AS (SELECT meter_id, rank, min(s) AS s, max(e) AS e FROM numbered GROUP BY meter_id, rank, n)
+SELECT t.meter_id, s AS starting_timestamp, e AS ending_timestamp, region, update_timestamp
+FROM stretches t JOIN iv USING (rank)
+"""
+
 SYNC_TOPOLOGY_SNAPSHOTS_SQL = f"""
 SELECT *, CAST(timezone('UTC', starting_timestamp) AS DATE) AS starting_date,
           CAST(timezone('UTC', ending_timestamp) AS DATE) AS ending_date
@@ -266,6 +282,11 @@ def overlapping_topology_intervals(spark: SparkSession, folder: str) -> DataFram
     return overlapping_pairs(latest_snapshot(InputFolder(folder).topology_snapshots(spark)))
 
 
+def disjoint_topology_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest topology with overlaps resolved, so that the region join counts no reading twice."""
+    return disjoint_intervals(latest_snapshot(InputFolder(folder).topology_snapshots(spark)))
+
+
 def topology_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Uncovered stretches of the reading window per mapped meter."""
     latest = latest_snapshot(InputFolder(folder).topology_snapshots(spark))

@@ -37,6 +37,7 @@ from meterflow.sources.tables import (
     create_table,
     date_filter,
     new_workspace,
+    remove_replaced_files as free_replaced_files,
     replace_partitions,
 )
 
@@ -271,6 +272,20 @@ def apply_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_state(spark, table)
 
 
+def remove_replaced_files(spark: SparkSession, folder: str, keep_seconds: float = 0) -> DataFrame:
+    """Merge the feeds into a stored state one after the other, then delete the files that this replaced.
+
+    Returns the state read back, which the clean-up leaves as it was.
+    """
+    inputs = InputFolder(folder)
+    first, *later = inputs.feeds
+    table = store_state(spark, new_workspace(spark, "clean_up"), inputs.feed(spark, first))
+    for feed in later:
+        merge_into_state(spark, table, inputs.feed(spark, feed))
+    free_replaced_files(spark, table, keep_seconds)
+    return read_state(spark, table)
+
+
 def rebuild_state_for_dates(
     spark: SparkSession, folder: str, dates: tuple[date, ...] = DEFAULT_REBUILD_DATES
 ) -> DataFrame:

@@ -12,6 +12,7 @@ session without that setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -182,7 +183,7 @@ def replace_partitions(
     The rows go to a new folder first; then each partition is pointed to its part of
     it. A job stopped at any moment leaves every partition with either its old or its
     new rows, and running readers keep the files they opened: replaced files stay
-    until the storage's owner removes them.
+    until ``remove_replaced_files`` is called.
     """
     spark = df.sparkSession
     if parts is not None:
@@ -212,17 +213,52 @@ def replace_partitions(
     def spec(values: dict[str, str]) -> str:
         return f"PARTITION ({', '.join(f"{quote(c)} = '{v}'" for c, v in values.items())})"
 
+    home = _version_folder(spark, table)
     for name in written.keys() & stored.keys():
         spark.sql(f"ALTER TABLE {quote(table)} {spec(written[name])} SET LOCATION '{folder}/{name}'")
+        _moved(home, name, f"{folder}/{name}")
     if added := [f"{spec(written[name])} LOCATION '{folder}/{name}'" for name in sorted(written.keys() - stored.keys())]:
         spark.sql(f"ALTER TABLE {quote(table)} ADD {' '.join(added)}")
+        for name in written.keys() - stored.keys():
+            _moved(home, name, f"{folder}/{name}")
     for name in stored.keys() - written.keys():
         if name in names if parts is not None else dates is None or stored[name][column] in days:
             spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {spec(stored[name])}")
+            _moved(home, name, None)
     spark.catalog.refreshTable(table)
     return dates_written
 
 
+#: Folders that this process wrote partitions to: those in use, by table and partition, and, for each table,
+#: those replaced since, with the time.
+_in_use: dict[tuple[str, str], str] = {}
+_replaced: dict[str, list[tuple[str, float]]] = {}
+
+
+def _moved(home: str, partition: str, folder: str | None) -> None:
+    """Note that a partition of the table at ``home`` now lies in ``folder``, or is gone."""
+    if before := _in_use.pop((home, partition), None):
+        _replaced.setdefault(home, []).append((before, time.time()))
+    if folder:
+        _in_use[home, partition] = folder
+
+
+def remove_replaced_files(spark: SparkSession, table: str, keep_seconds: float = 7 * 86_400) -> int:
+    """Delete partition folders of ``table`` that were replaced at least ``keep_seconds`` ago; returns how many.
+
+    Give readers that opened the old files time to finish. Only folders that this process wrote itself are
+    deleted, so a long-running ingest frees what its own rewrites leave behind, and nothing else is touched.
+    """
+    home = _version_folder(spark, table)
+    due = time.time() - keep_seconds
+    removed = [(folder, at) for folder, at in _replaced.get(home, []) if at <= due]
+    for folder, at in removed:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _replaced[home].remove((folder, at))
+    return len(removed)
+
+
 def _version_folder(spark: SparkSession, name: str) -> str:
     """Where a new version of a table's files goes: beside the tables of its namespace."""
     database, _, own = name.rpartition(".")
