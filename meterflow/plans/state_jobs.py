@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from meterflow.sources.tables import (
     create_table,
     date_filter,
     new_workspace,
+    quote,
     remove_replaced_files as free_replaced_files,
     replace_partitions,
 )
@@ -210,13 +212,20 @@ def land_messages(spark: SparkSession, messages: DataFrame, table: str) -> None:
     """Append each load, in order of arrival, to ``table``, which the first one creates.
 
     Messages whose number has landed before are left out, so after a stop the
-    same loads can simply be landed again.
+    same loads can simply be landed again. What is new is found once for all loads and kept
+    by load, so each append reads its own messages only.
     """
     create_table(spark, table, messages.schema)
-    arrival = F.col("arrival_timestamp")
-    for (micros,) in messages.select(F.unix_micros(arrival).alias("at")).distinct().orderBy("at").collect():
-        load = messages.where(arrival == F.timestamp_micros(F.lit(micros))).dropDuplicates(["message_id"])
-        append_rows(load.join(spark.table(table).select("message_id"), "message_id", "left_anti"), table)
+    rest = [c for c in messages.columns if c not in ("message_id", "arrival_timestamp")]
+    first = messages.groupBy("message_id").agg(F.min(F.struct("arrival_timestamp", *rest)).alias("first"))
+    new = first.select("message_id", "first.*").join(spark.table(table), "message_id", "left_anti")
+    loads = f"{table}_loads_{uuid.uuid4().hex[:12]}"
+    by_load = new.withColumn("load", F.unix_micros("arrival_timestamp"))
+    create_table(spark, loads, by_load.schema, ["load"])
+    append_rows(by_load.hint("rebalance", "load"), loads)
+    for (load,) in spark.table(loads).select("load").distinct().orderBy("load").collect():
+        append_rows(spark.table(loads).where(F.col("load") == load).drop("load"), table)
+    spark.sql(f"DROP TABLE {quote(loads)}")
 
 
 def dedupe_raw_readings(spark: SparkSession, folder: str) -> DataFrame:

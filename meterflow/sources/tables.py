@@ -224,7 +224,7 @@ def replace_partitions(
     for name in stored.keys() - written.keys():
         if name in names if parts is not None else dates is None or stored[name][column] in days:
             spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS {spec(stored[name])}")
-            _moved(home, name, None)
+            _in_use.pop((home, name), None)  # Spark deletes the files of a dropped partition
     spark.catalog.refreshTable(table)
     return dates_written
 
@@ -235,12 +235,11 @@ _in_use: dict[tuple[str, str], str] = {}
 _replaced: dict[str, list[tuple[str, float]]] = {}
 
 
-def _moved(home: str, partition: str, folder: str | None) -> None:
-    """Note that a partition of the table at ``home`` now lies in ``folder``, or is gone."""
+def _moved(home: str, partition: str, folder: str) -> None:
+    """Note that a partition of the table at ``home`` now lies in ``folder``."""
     if before := _in_use.pop((home, partition), None):
         _replaced.setdefault(home, []).append((before, time.time()))
-    if folder:
-        _in_use[home, partition] = folder
+    _in_use[home, partition] = folder
 
 
 def remove_replaced_files(spark: SparkSession, table: str, keep_seconds: float = 7 * 86_400) -> int:

@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.plans.common import read_state
 from meterflow.plans.dimensions import sync_snapshots
 from meterflow.plans.pipeline import PipelineTables, refresh_parts
+from meterflow.plans.state_jobs import LAND_READING_MESSAGES_SQL, READINGS_SQL, UPSERT_LATEST_READINGS_SQL
 from meterflow.schemas import DAILY_COLUMNS, READING_COLUMNS, TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.tables import Part, Workspace, new_workspace
+from meterflow.sources.tables import Part, Workspace, append_rows, create_table, new_workspace
 from meterflow.streaming.feeds import FeedSource, folder_sources, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
+from meterflow.streaming.messages import ingest_messages
 
+INGEST_LANDED_MESSAGES_SQL = UPSERT_LATEST_READINGS_SQL.replace(READINGS_SQL, LAND_READING_MESSAGES_SQL)
 
 #: Files of each feed that one micro-batch takes at most, so a backlog is worked off in steps.
 FILES_PER_BATCH = 32
@@ -43,6 +47,25 @@ def ingest_reading_streams(spark: SparkSession, folder: str) -> DataFrame:
     return read_state(spark, state)
 
 
+def ingest_landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the gateway's loads to a landing table and let a stream on that table keep the state; returns the state.
+
+    The stream runs when half of the loads have landed and again at the end, when it takes only the new ones.
+    """
+    ws = new_workspace(spark, "landed_messages")
+    landing, state = ws.table("landed_messages"), ws.table("message_state")
+    messages = InputFolder(folder).messages(spark)
+    create_table(spark, landing, messages.schema)
+    arrival = F.col("arrival_timestamp")
+    loads = [r[0] for r in messages.select(F.unix_micros(arrival).alias("at")).distinct().orderBy("at").collect()]
+    half = len(loads) // 2
+    for part in (loads[:half], loads[half:]):
+        for micros in part:
+            append_rows(messages.where(arrival == F.timestamp_micros(F.lit(micros))), landing)
+        ingest_messages(spark, landing, state, ws.path("message_state_checkpoint"))
+    return read_state(spark, state)
+
+
 def continuous_meter_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feeds; after each micro-batch refresh enriched rows and rollups of its parts.
 

@@ -8,6 +8,8 @@ from meterflow.plans import dimension_jobs as dj
 from meterflow.plans import enrich_jobs as ej
 from meterflow.plans import profile_jobs as pj
 from meterflow.plans import state_jobs as sj
+from meterflow.plans import value_jobs as vj
+from meterflow.streaming import jobs as stj
 from tests.helpers import duck_rows, rows_of
 
 CASES = {
@@ -61,6 +63,12 @@ CASES = {
     "meter_time_grid": (pj.meter_time_grid, pj.METER_TIME_GRID_SQL),
     "missing_reading_slots": (pj.missing_reading_slots, pj.MISSING_READING_SLOTS_SQL),
     "meter_day_timeline": (pj.meter_day_timeline, pj.METER_DAY_TIMELINE_SQL),
+    "remove_replaced_files": (sj.remove_replaced_files, sj.UPSERT_LATEST_READINGS_SQL),
+    "ingest_landed_messages": (stj.ingest_landed_messages, stj.INGEST_LANDED_MESSAGES_SQL),
+    "disjoint_topology_intervals": (dj.disjoint_topology_intervals, dj.DISJOINT_TOPOLOGY_INTERVALS_SQL),
+    "reading_value_history": (vj.reading_value_history, vj.READING_VALUE_HISTORY_SQL),
+    "estimate_missing_readings": (vj.estimate_missing_readings, vj.ESTIMATE_MISSING_READINGS_SQL),
+    "flag_unusual_readings": (vj.flag_unusual_readings, vj.FLAG_UNUSUAL_READINGS_SQL),
     "daily_slot_completeness": (pj.daily_slot_completeness, pj.DAILY_SLOT_COMPLETENESS_SQL),
 }
 

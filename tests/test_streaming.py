@@ -8,13 +8,14 @@ import tempfile
 from meterflow.operators.upsert import public_state, upsert_latest
 from meterflow.plans.common import read_state
 from meterflow.plans.enrich_jobs import rollup_daily
-from meterflow.schemas import READING_COLUMNS
+from meterflow.schemas import MESSAGE_SCHEMA, READING_COLUMNS
 from meterflow.sources.inputs import InputFolder
-from meterflow.sources.tables import new_workspace
+from meterflow.sources.tables import append_rows, create_table, new_workspace
 from meterflow.streaming.feeds import FeedSource, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
 from meterflow.streaming.jobs import refresh_continuously
-from tests.helpers import rows_of
+from meterflow.streaming.messages import ingest_messages
+from tests.helpers import rows_of, ts
 
 
 def _split_feed(spark, small, feed, folder, parts):
@@ -86,3 +87,26 @@ def test_continuous_refresh_over_several_batches_and_a_restart(spark, small, tmp
                     os.link(os.path.join(part, name), landing / f"{os.path.basename(part)}-{name}")
         daily = refresh_continuously(spark, ws, inputs, sources, max_files_per_trigger=1)
     assert rows_of(daily) == rows_of(rollup_daily(spark, small))
+
+
+def test_a_message_sent_again_changes_nothing_however_the_stream_is_stopped(spark):
+    ws = new_workspace(spark, "test_landed")
+    landing, state = ws.table("landing"), ws.table("state")
+    create_table(spark, landing, MESSAGE_SCHEMA)
+    at = ts("2024-03-04 00:00")
+    ingest_messages(spark, landing, state, ws.path("ckpt"))
+    assert read_state(spark, state).count() == 0
+    # made-up messages: number, meter, instant, value, channel and arrival
+    loads = [
+        [(1, 7, at, 1.0, "A", ts("2024-03-05 00:00")), (2, None, at, 9.0, "A", ts("2024-03-05 00:00"))],
+        [(1, 7, at, 5.0, "A", ts("2024-03-06 00:00")), (3, 8, at, 2.0, "B", ts("2024-03-06 00:00"))],
+        [(4, 8, at, 3.0, "A", ts("2024-03-07 00:00")), (4, 8, at, 3.0, "A", ts("2024-03-07 00:00")), (3, 7, at, 6.0, "A", ts("2024-03-08 00:00"))],
+    ]
+    seen = []
+    for load in loads:
+        append_rows(spark.createDataFrame(load, MESSAGE_SCHEMA), landing)
+        ingest_messages(spark, landing, state, ws.path("ckpt"))
+        seen.append(rows_of(read_state(spark, state).select("meter_id", "reading_value")))
+    assert seen == [[(7, 1.0)], [(7, 1.0), (8, 2.0)], [(7, 1.0), (8, 3.0)]]
+    ingest_messages(spark, landing, state, ws.path("another"))  # all loads again, in one micro-batch
+    assert rows_of(read_state(spark, state).select("meter_id", "reading_value")) == seen[-1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from meterflow.sources.tables import (
     create_table,
     new_workspace,
     partition_dates,
+    remove_replaced_files,
     replace_partitions,
     replace_table,
 )
-from tests.helpers import d
+from tests.helpers import d, rows_of
 
 
 def _files(spark, table):
@@ -85,3 +87,28 @@ def test_repeated_corrections_count_once_and_unmatched_are_ignored(spark):
     untouched = {p: t for p, t in before.items() if "2024-03-02" in p}
     after = _files(spark, table)
     assert {p: after[p] for p in untouched} == untouched
+
+
+def test_only_replaced_files_past_their_time_are_removed(spark):
+    ws = new_workspace(spark, "test_clean_up")
+    tables = [ws.table("a"), ws.table("b")]
+    first = spark.createDataFrame([(1, d("2024-03-04")), (2, d("2024-03-05")), (3, d("2024-03-06"))], "v int, reading_date date")
+    second = first.where("v = 2").withColumn("v", F.lit(20))
+    for table in tables:
+        create_table(spark, table, first.schema, ["reading_date"])
+        replace_partitions(first, table)
+        replace_partitions(second, table, dates=[d("2024-03-05"), d("2024-03-06")])  # the last date becomes empty
+
+    def files():
+        found = pathlib.Path(ws.location.removeprefix("file:")).rglob("*.parquet")
+        return sorted(str(f) for f in found)
+
+    before = files()
+    assert remove_replaced_files(spark, tables[0], keep_seconds=3600) == 0 and files() == before
+    assert remove_replaced_files(spark, tables[0], keep_seconds=0) == 1
+    left = files()
+    assert len(left) == len(before) - 1 and sum("a__new" in f for f in left) == 2 and sum("b__new" in f for f in left) == 3
+    assert remove_replaced_files(spark, tables[0], keep_seconds=0) == 0 and files() == left
+    replace_partitions(first.where("v = 3"), tables[0], dates=[d("2024-03-06")])
+    assert rows_of(spark.table(tables[0]).select("v")) == [(1,), (20,), (3,)]
+    assert rows_of(spark.table(tables[1]).select("v")) == [(1,), (20,)]

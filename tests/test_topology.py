@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
 from meterflow.operators.topology import (
     apply_diff,
     coverage_gaps,
+    disjoint_intervals,
+    held_stretches,
     overlapping_pairs,
     snapshot_diff,
     split_intervals,
@@ -101,3 +104,36 @@ def test_overlaps_and_gaps_match_brute_force(spark, small):
             expected.add((m, cursor, w1))
     gaps = {tuple(r) for r in coverage_gaps(latest, "2024-03-04 00:00", "2024-03-08 00:15").collect()}
     assert gaps == expected
+
+
+def _holder(intervals, at):
+    """The interval that holds at an instant, by looking at all of them."""
+    covering = [i for i in intervals if i["start"] <= at < i["end"]]
+    return max(covering, key=lambda i: (i["updated"], i["start"], i["end"]), default=None)
+
+
+def test_one_interval_holds_at_every_covered_instant():
+    draw = random.Random(5)
+    for _ in range(300):
+        starts = [draw.randrange(12) for _ in range(draw.randrange(1, 9))]
+        keys = {(s, s + draw.randrange(1, 9)) for s in starts}
+        intervals = [{"start": s, "end": e, "updated": draw.randrange(3)} for s, e in sorted(keys)]
+        found = list(held_stretches(iter(intervals)))
+        for at in range(22):
+            assert [i for i, s, e in found if s <= at < e] == [i for i in [_holder(intervals, at)] if i]
+        # stretches are maximal: none goes on in the next one
+        assert all(not (a[0] is b[0] and a[2] == b[1]) for a, b in zip(found, found[1:]))
+
+
+def test_an_interrupted_interval_gives_two_rows(spark):
+    rows = [
+        (1, ts("2024-03-01 00:00"), ts("2024-03-09 00:00"), None, ts("2024-03-01 00:00")),
+        (1, ts("2024-03-03 00:00"), ts("2024-03-04 00:00"), "East", ts("2024-03-02 00:00")),
+        (1, ts("2024-03-09 00:00"), ts("2024-03-10 00:00"), "East", ts("2024-03-01 00:00")),
+        (1, ts("2024-03-05 00:00"), ts("2024-03-06 00:00"), "West", ts("2024-02-01 00:00")),
+        (2, ts("2024-03-05 00:00"), None, "West", ts("2024-02-01 00:00")),
+        (2, ts("2024-03-05 00:00"), ts("2024-03-04 00:00"), "West", ts("2024-02-01 00:00")),
+    ]
+    topology = spark.createDataFrame(rows + rows[:2], TOPOLOGY)
+    found = [(r.starting_timestamp.day, r.ending_timestamp.day, r.region) for r in disjoint_intervals(topology).collect()]
+    assert sorted(found) == [(1, 3, None), (3, 4, "East"), (4, 9, None), (9, 10, "East")]
