@@ -64,11 +64,11 @@ def split_keyable(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def change_cells(readings: DataFrame) -> DataFrame:
-    """One row per keyable change; each cell holds the change's order key where it applies."""
+def _cells() -> dict[str, Column]:
+    """The order key of a change for every cell that it applies to."""
     order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
     value, rtype = F.col("reading_value"), F.col("reading_type")
-    cells = {
+    return {
         VALUE_CELL: F.when(value.isNotNull(), order),
         TYPE_CELL: F.when(rtype.isNotNull(), order),
         **{
@@ -76,9 +76,13 @@ def change_cells(readings: DataFrame) -> DataFrame:
             for code, cell in CHANNEL_CELLS.items()
         },
     }
+
+
+def change_cells(readings: DataFrame) -> DataFrame:
+    """One row per keyable change; each cell holds the change's order key where it applies."""
     return readings.where(keyable(readings)).select(
         *READING_KEY,
-        *[expr.alias(name) for name, expr in cells.items()],
+        *[expr.alias(name) for name, expr in _cells().items()],
         "arrival_timestamp",
     )
 
@@ -110,9 +114,14 @@ def cells_to_state(reduced: DataFrame) -> DataFrame:
 def upsert_latest(readings: DataFrame) -> DataFrame:
     """Batch upsert of raw changes into state rows (public columns plus cells).
 
-    Rows with a NULL meter or instant are left out; see ``split_keyable``.
+    Rows with a NULL meter or instant are left out; see ``split_keyable``. Cells are made within
+    the aggregation, so that it sorts the narrow raw rows.
     """
-    return cells_to_state(reduce_cells(change_cells(readings)))
+    merged = readings.where(keyable(readings)).groupBy(*READING_KEY).agg(
+        *[F.max(expr).alias(name) for name, expr in _cells().items()],
+        F.max("arrival_timestamp").alias("arrival_timestamp"),
+    )
+    return cells_to_state(merged)
 
 
 def state_cells(state: DataFrame) -> DataFrame:
