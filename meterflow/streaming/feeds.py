@@ -15,7 +15,7 @@ from meterflow.sources.inputs import InputFolder
 
 @dataclass(frozen=True)
 class FeedSource:
-    """A folder new Parquet files of one feed land in; ``pattern`` filters file names."""
+    """A folder (or a glob) new Parquet files of one feed land in; ``pattern`` filters file names."""
 
     feed: int
     path: str
@@ -23,10 +23,11 @@ class FeedSource:
 
 
 def folder_sources(inputs: InputFolder) -> list[FeedSource]:
-    """The feeds of an input folder, one file name pattern each."""
-    return [
-        FeedSource(n, inputs.folder, f"{inputs.feed_table(n)}.parquet") for n in inputs.feeds
-    ]
+    """The feeds of an input folder, each a single file or a folder of files.
+
+    A stream takes a single file only as a match of a glob, so the last letter stands in brackets.
+    """
+    return [FeedSource(n, f"{inputs.path(inputs.feed_table(n))[:-1]}[t]") for n in inputs.feeds]
 
 
 def feed_stream(

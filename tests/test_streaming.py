@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from meterflow.operators.upsert import public_state, upsert_latest
 from meterflow.plans.common import read_state
 from meterflow.plans.enrich_jobs import rollup_daily
 from meterflow.schemas import MESSAGE_SCHEMA, READING_COLUMNS
 from meterflow.sources.inputs import InputFolder
 from meterflow.sources.tables import append_rows, create_table, new_workspace
-from meterflow.streaming.feeds import FeedSource, scan_feeds
+from meterflow.streaming.feeds import FeedSource, folder_sources, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
-from meterflow.streaming.jobs import refresh_continuously
+from meterflow.streaming.jobs import refresh_continuously, stream_scan_readings
 from meterflow.streaming.messages import ingest_messages
 from tests.helpers import rows_of, ts
 
@@ -73,6 +75,29 @@ def test_stream_scan_reads_each_row_once(spark, small):
     assert got == rows_of(inputs.readings(spark))
 
 
+@pytest.fixture
+def folders_of_files(spark, small, tmp_path):
+    """The small tables, with the first two feeds as folders of several files."""
+    for name in os.listdir(small):
+        if name in ("meter_readings_1.parquet", "meter_readings_2.parquet"):
+            spark.read.parquet(os.path.join(small, name)).repartition(3).write.parquet(str(tmp_path / name))
+        else:
+            os.symlink(os.path.join(small, name), tmp_path / name)
+    return str(tmp_path)
+
+
+def test_feeds_stored_as_folders_are_streamed_whole(spark, small, folders_of_files):
+    assert rows_of(stream_scan_readings(spark, folders_of_files)) == rows_of(InputFolder(small).readings(spark))
+
+
+def test_a_file_added_to_a_feed_folder_is_read_by_the_next_run(spark, folders_of_files):
+    inputs, ws = InputFolder(folders_of_files), new_workspace(spark, "test_added")
+    for _ in range(2):
+        scan_feeds(spark, folder_sources(inputs), ws.path("rows"), ws.path("ckpt"))
+        assert rows_of(spark.read.parquet(ws.path("rows")).select("feed", *READING_COLUMNS)) == rows_of(inputs.readings(spark))
+        inputs.feed(spark, 3).write.mode("append").parquet(inputs.path("meter_readings_1"))
+
+
 def test_continuous_refresh_over_several_batches_and_a_restart(spark, small, tmp_path):
     inputs = InputFolder(small)
     parts = _split_feed(spark, small, 1, str(tmp_path / "staged"), 3)
