@@ -13,6 +13,11 @@ from meterflow.schemas import READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.inputs import InputFolder
 
 
+#: Bytes of files that one micro-batch takes of each feed. A batch rewrites all parts of the stored tables that it
+#: touches, so a backlog of many small files is worked off in few, large steps.
+BYTES_PER_BATCH = 8 << 30
+
+
 @dataclass(frozen=True)
 class FeedSource:
     """A folder (or a glob) new Parquet files of one feed land in; ``pattern`` filters file names."""
@@ -33,12 +38,17 @@ def folder_sources(inputs: InputFolder) -> list[FeedSource]:
 def feed_stream(
     spark: SparkSession, source: FeedSource, max_files_per_trigger: int | None = None, with_file: bool = False
 ) -> DataFrame:
-    """New rows of one feed, tagged with its number and, if wanted, the ``source_file`` they came in."""
+    """New rows of one feed, tagged with its number and, if wanted, the ``source_file`` they came in.
+
+    A micro-batch takes ``BYTES_PER_BATCH``, or ``max_files_per_trigger`` files if given.
+    """
     reader = spark.readStream.schema(READING_SCHEMA)
     if source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     file = [F.col("_metadata.file_path").alias("source_file")] if with_file else []
     return reader.parquet(source.path).select(
         F.lit(source.feed).cast("int").alias("feed"), *READING_COLUMNS, *file

@@ -15,7 +15,7 @@ from meterflow.sources.inputs import InputFolder
 from meterflow.sources.tables import append_rows, create_table, new_workspace
 from meterflow.streaming.feeds import FeedSource, folder_sources, scan_feeds
 from meterflow.streaming.ingest import ingest_feeds
-from meterflow.streaming.jobs import refresh_continuously, stream_scan_readings
+from meterflow.streaming.jobs import continuous_meter_refresh, refresh_continuously, stream_scan_readings
 from meterflow.streaming.messages import ingest_messages
 from tests.helpers import rows_of, ts
 
@@ -98,6 +98,10 @@ def test_a_file_added_to_a_feed_folder_is_read_by_the_next_run(spark, folders_of
         inputs.feed(spark, 3).write.mode("append").parquet(inputs.path("meter_readings_1"))
 
 
+def test_continuous_refresh_of_feeds_stored_as_folders(spark, small, folders_of_files):
+    assert rows_of(continuous_meter_refresh(spark, folders_of_files)) == rows_of(rollup_daily(spark, small))
+
+
 def test_continuous_refresh_over_several_batches_and_a_restart(spark, small, tmp_path):
     inputs = InputFolder(small)
     parts = _split_feed(spark, small, 1, str(tmp_path / "staged"), 3)
