@@ -31,9 +31,14 @@ def split_channels(
     return df.withColumns({f"reading_type_{c}": F.when(t == F.lit(c), v) for c in channels})
 
 
+def time_keys(ts_col: str = "reading_timestamp") -> dict[str, Column]:
+    """``reading_date`` and ``reading_hour`` (0-23) of an instant, both in UTC."""
+    return {"reading_date": utc_date(ts_col), "reading_hour": utc_hour(ts_col)}
+
+
 def add_time_keys(df: DataFrame, ts_col: str = "reading_timestamp") -> DataFrame:
     """Add ``reading_date`` and ``reading_hour`` (0-23), both in UTC."""
-    return df.withColumns({"reading_date": utc_date(ts_col), "reading_hour": utc_hour(ts_col)})
+    return df.withColumns(time_keys(ts_col))
 
 
 def channel_view(df: DataFrame) -> DataFrame:

@@ -13,20 +13,21 @@ idempotent, so merging a batch into the stored state equals recomputing the
 state from all changes. A single per-row sequence would let an old value
 inherit a newer row's sequence and then beat a real update.
 
-The aggregation is partial (map-side) before the shuffle on the key, so a key
-repeated many times collapses before it travels.
+Only narrow rows are shuffled: raw changes as they are, and stored state rows as the
+few changes they consist of.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.functions.readings import add_time_keys
-from meterflow.schemas import KNOWN_CHANNELS, READING_KEY, STATE_COLUMNS
+from meterflow.functions.readings import time_keys
+from meterflow.schemas import KNOWN_CHANNELS, READING_COLUMNS, READING_KEY, STATE_COLUMNS
 
 ORDER_FIELDS = ("arrival_timestamp", "reading_type", "reading_value")
 VALUE_CELL = "_cell_value"
@@ -64,41 +65,25 @@ def split_keyable(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _cells() -> dict[str, Column]:
-    """The order key of a change for every cell that it applies to."""
-    order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
-    value, rtype = F.col("reading_value"), F.col("reading_type")
+def _cells(change: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Whether a change applies to a cell, for every cell."""
+    value, rtype = change("reading_value"), change("reading_type")
     return {
-        VALUE_CELL: F.when(value.isNotNull(), order),
-        TYPE_CELL: F.when(rtype.isNotNull(), order),
-        **{
-            cell: F.when(value.isNotNull() & (rtype == F.lit(code)), order)
-            for code, cell in CHANNEL_CELLS.items()
-        },
+        VALUE_CELL: value.isNotNull(),
+        TYPE_CELL: rtype.isNotNull(),
+        **{cell: value.isNotNull() & (rtype == F.lit(code)) for code, cell in CHANNEL_CELLS.items()},
     }
 
 
-def change_cells(readings: DataFrame) -> DataFrame:
-    """One row per keyable change; each cell holds the change's order key where it applies."""
-    return readings.where(keyable(readings)).select(
-        *READING_KEY,
-        *[expr.alias(name) for name, expr in _cells().items()],
-        "arrival_timestamp",
-    )
-
-
-def reduce_cells(cells: DataFrame) -> DataFrame:
-    """Merge any number of cell rows per key with ``max`` per cell."""
-    return cells.groupBy(*READING_KEY).agg(
-        *[F.max(c).alias(c) for c in CELL_COLUMNS],
-        F.max("arrival_timestamp").alias("arrival_timestamp"),
-    )
+def _every_change() -> Column:
+    """All changes that a row of ``changes_of`` stands for, as an array of order keys."""
+    return F.concat(F.array(F.struct(*ORDER_FIELDS)), F.coalesce("others", F.array().cast(T.ArrayType(CELL_TYPE))))
 
 
-def cells_to_state(reduced: DataFrame) -> DataFrame:
-    """Public state columns from the merged cells, followed by the cells themselves."""
-    public = reduced.select(
-        *READING_KEY,
+def _state_columns(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State rows from their keys, cells and latest arrival."""
+    public = merged.select(
+        *keys,
         F.col(f"{VALUE_CELL}.reading_value").alias("reading_value"),
         F.col(f"{TYPE_CELL}.reading_type").alias("reading_type"),
         "arrival_timestamp",
@@ -107,32 +92,63 @@ def cells_to_state(reduced: DataFrame) -> DataFrame:
             for code, cell in CHANNEL_CELLS.items()
         ],
         *CELL_COLUMNS,
+        *[c.alias(name) for name, c in time_keys().items() if name not in keys],
     )
-    return add_time_keys(public).select(*STORED_STATE_COLUMNS)
+    return public.select(*STORED_STATE_COLUMNS, *(k for k in keys if k not in STORED_STATE_COLUMNS))
 
 
-def upsert_latest(readings: DataFrame) -> DataFrame:
-    """Batch upsert of raw changes into state rows (public columns plus cells).
+def upsert_latest(changes: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
+    """Batch upsert of raw changes (or of ``changes_of`` stored state) into state rows (public columns plus cells).
 
     Rows with a NULL meter or instant are left out; see ``split_keyable``. Cells are made within
-    the aggregation, so that it sorts the narrow raw rows.
+    the aggregation, so that it sorts the narrow raw rows. ``keys`` may name further columns that follow from
+    the meter and the instant; rows partitioned on them aren't shuffled again, and the result keeps the columns.
     """
-    merged = readings.where(keyable(readings)).groupBy(*READING_KEY).agg(
-        *[F.max(expr).alias(name) for name, expr in _cells().items()],
+    rows = changes.where(keyable(changes))
+    if "others" in changes.columns:
+        rows = rows.select(*keys, F.inline(_every_change()))
+    order = F.struct(*ORDER_FIELDS)
+    merged = rows.groupBy(*keys).agg(
+        *[F.max(F.when(applies, order)).alias(name) for name, applies in _cells().items()],
         F.max("arrival_timestamp").alias("arrival_timestamp"),
     )
-    return cells_to_state(merged)
+    return _state_columns(merged, keys)
 
 
-def state_cells(state: DataFrame) -> DataFrame:
-    """The mergeable part of stored state rows."""
-    return state.select(*READING_KEY, *CELL_COLUMNS, "arrival_timestamp")
+def changes_of(state: DataFrame, *keep: str) -> DataFrame:
+    """Stored state rows as the changes they consist of, one narrow row for each, with the columns ``keep``.
+
+    The last change stands in the columns of a raw reading, the rest in ``others``. An arrival that
+    supplied no cell counts as a change without type and value. Merging these changes gives the same row again.
+    """
+    nothing = F.lit(None).cast(CELL_TYPE)
+    arrival = F.struct("arrival_timestamp", F.lit(None), F.lit(None)).cast(CELL_TYPE)
+    last = F.array_max(F.array(*CELL_COLUMNS, arrival))
+    others = F.array_except(F.array(*CELL_COLUMNS), F.array(last, nothing))
+    packed = state.select(*READING_KEY, *keep, last.alias("last"), F.when(F.size(others) > 0, others).alias("others"))
+    return packed.select(*READING_KEY, *keep, "last.*", "others")
+
+
+def state_from(changes: DataFrame, *keep: str) -> DataFrame:
+    """The state rows that ``changes_of`` was given, each from its own row."""
+    every = _every_change()
+
+    def highest(cell: str) -> Column:
+        return F.array_max(F.filter(every, lambda change: _cells(change.getField)[cell])).alias(cell)
+
+    keys = [*READING_KEY, *keep]
+    return _state_columns(changes.select(*keys, "arrival_timestamp", *map(highest, CELL_COLUMNS)), keys)
 
 
 def merge_changes(state: DataFrame, *changes: DataFrame) -> DataFrame:
     """Merge raw change batches into existing state rows (both may be partial)."""
-    parts = [state_cells(state)] + [change_cells(c) for c in changes]
-    return cells_to_state(reduce_cells(reduce(DataFrame.unionByName, parts)))
+    return upsert_latest(all_changes(state, *changes))
+
+
+def all_changes(state: DataFrame, *changes: DataFrame) -> DataFrame:
+    """The changes that stored state rows consist of and further raw ones, for ``upsert_latest``."""
+    raw = [c.select(*READING_COLUMNS) for c in changes]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [changes_of(state), *raw])
 
 
 def public_state(state: DataFrame) -> DataFrame:

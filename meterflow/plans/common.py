@@ -19,8 +19,8 @@ from meterflow.functions.readings import SUM_DECIMAL
 from meterflow.functions.time import utc_date
 from meterflow.operators.enrich import enrich
 from meterflow.operators.rollups import rollup_daily, rollup_hourly
-from meterflow.operators.upsert import keyable, merge_changes, public_state, upsert_latest
-from meterflow.schemas import REGION_COLUMNS
+from meterflow.operators.upsert import all_changes, keyable, public_state, upsert_latest
+from meterflow.schemas import READING_COLUMNS, REGION_COLUMNS
 from meterflow.sources.inputs import InputFolder, latest_snapshot
 from meterflow.sources.layout import place_among
 from meterflow.sources.tables import (
@@ -98,15 +98,26 @@ def write_parts(
 def write_state(
     spark: SparkSession,
     table: str,
-    state: DataFrame,
+    changes: DataFrame,
     dates: list[date] | None = None,
     parts: list[Part] | None = None,
     bounds: Sequence[int] = (),
 ) -> list[date]:
-    """Replace the given dates or parts of the state table (all if neither); ``bounds`` count if it is created."""
+    """Replace the given dates or parts of the state table (all if neither) by the upsert of ``changes``.
+
+    ``bounds`` count if the table is created. The changes are dealt out once, by ranges of part and key: that
+    brings the changes of a key together and also gives every file its place in the table.
+    """
     if table_exists(spark, table):
         bounds = meter_bounds(spark, table)
-    return write_parts(spark, table, with_range(state, bounds), STATE_CLUSTER, bounds, parts, dates)
+    # a single range is a constant, which Spark leaves out of groups but not out of a repartitioning
+    keys = [c for c in (*PART_COLUMNS, *STATE_CLUSTER) if bounds or c != "meter_range"]
+    keyed = changes.where(keyable(changes)).withColumn("reading_date", utc_date("reading_timestamp"))
+    state = upsert_latest(with_range(keyed, bounds).repartitionByRange(*keys), keys)
+    if not bounds:
+        state = with_range(state, bounds)
+    create_table(spark, table, state.schema, PART_COLUMNS, properties=bounds_property(bounds))
+    return replace_partitions(state.sortWithinPartitions(*keys), table, dates, parts=parts, compression="zstd")
 
 
 def store_state(
@@ -119,7 +130,7 @@ def store_state(
     """Upsert raw readings into a stored, partitioned state table (full refresh)."""
     table = ws.table(name)
     bounds = [] if table_exists(spark, table) else choose_bounds(readings, rows_per_part)
-    write_state(spark, table, upsert_latest(readings), bounds=bounds)
+    write_state(spark, table, readings.select(*READING_COLUMNS), bounds=bounds)
     return table
 
 
@@ -138,10 +149,10 @@ def merge_into_state(
     bounds = meter_bounds(spark, table) if exists else choose_bounds(keyed, rows_per_part)
     touched = parts_of(keyed.select("meter_id", utc_date("reading_timestamp").alias("reading_date")), bounds)
     if not exists:
-        write_state(spark, table, upsert_latest(keyed), bounds=bounds)
+        write_state(spark, table, keyed.select(*READING_COLUMNS), bounds=bounds)
     elif touched:
         stored = spark.table(table).where(part_filter(touched))
-        write_state(spark, table, merge_changes(stored, keyed), parts=touched)
+        write_state(spark, table, all_changes(stored, keyed), parts=touched)
     return touched
 
 

@@ -12,8 +12,10 @@ from meterflow.functions.readings import channel_view as channel_columns
 from meterflow.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from meterflow.operators.upsert import (
     ORDER_FIELDS,
+    changes_of,
     public_state,
     split_keyable,
+    state_from,
     upsert_latest,
 )
 from meterflow.plans.common import (
@@ -316,7 +318,7 @@ def rebuild_state_for_dates(
 def rebuild_dates(spark: SparkSession, table: str, readings: DataFrame, dates: list[date]) -> None:
     """Replace the state partitions of ``dates`` with the upsert of ``readings`` on those dates."""
     chosen = readings.where(date_filter_on_instant(dates))
-    write_state(spark, table, upsert_latest(chosen), dates=dates)
+    write_state(spark, table, chosen, dates=dates)
 
 
 def date_filter_on_instant(dates) -> F.Column:
@@ -345,10 +347,9 @@ def compact_state_files(
     inputs = InputFolder(folder)
     ws = new_workspace(spark, "compact_state")
     table = ws.table("reading_state")
-    state = upsert_latest(inputs.readings(spark))
-    fragmented = with_range(state, []).repartition(64)
+    fragmented = with_range(upsert_latest(inputs.readings(spark).repartition(64, *READING_KEY)), [])
     create_table(spark, table, fragmented.schema, PART_COLUMNS)
-    replace_partitions(fragmented, table)
+    replace_partitions(fragmented, table, compression="zstd")
     compact_table(spark, table, STATE_CLUSTER, target_file_bytes)
     return read_state(spark, table)
 
@@ -369,8 +370,9 @@ def compact_table(
     current = spark.table(table)
     in_day = F.pmod(F.unix_micros(cluster_by[0]), F.lit(MICROS_PER_DAY))
     place = F.col("meter_range") * F.lit(MICROS_PER_DAY) + in_day
-    rewritten = clustered_files(current, "reading_date", [place, *cluster_by], files)
-    replace_partitions(rewritten, table)
+    narrow = changes_of(current, *PART_COLUMNS)
+    rewritten = clustered_files(narrow, "reading_date", [place, *cluster_by], files)
+    replace_partitions(state_from(rewritten, *PART_COLUMNS), table, compression="zstd")
     return files
 
 

@@ -173,6 +173,7 @@ def replace_partitions(
     dates: Iterable[date] | None = None,
     column: str = "reading_date",
     parts: Iterable[Part] | None = None,
+    compression: str = "snappy",
 ) -> list[date]:
     """Make the table's partitions in scope equal to ``df``'s rows.
 
@@ -197,7 +198,7 @@ def replace_partitions(
     levels = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     schema = ddl(spark.table(table).schema)
     spark.sql(
-        f"CREATE TABLE {quote(staging)} ({schema}) USING parquet "
+        f"CREATE TABLE {quote(staging)} ({schema}) USING parquet OPTIONS ('compression' = '{compression}') "
         f"PARTITIONED BY ({', '.join(map(quote, levels))}) LOCATION '{folder}'"
     )
     try:

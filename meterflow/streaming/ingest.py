@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.operators.upsert import split_keyable, upsert_latest
+from meterflow.operators.upsert import split_keyable
 from meterflow.plans.common import merge_into_state, write_state
 from meterflow.schemas import READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.tables import Part, create_table, table_exists
@@ -86,6 +86,6 @@ def ingest_feeds(
     )
     query.awaitTermination()
     if not table_exists(spark, state_table):  # nothing has arrived yet
-        write_state(spark, state_table, upsert_latest(spark.createDataFrame([], READING_SCHEMA)))
+        write_state(spark, state_table, spark.createDataFrame([], READING_SCHEMA))
     for table in (state_table, quarantine_table):
         spark.catalog.refreshTable(table)

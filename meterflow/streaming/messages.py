@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.upsert import upsert_latest
 from meterflow.plans.common import merge_into_state, write_state
 from meterflow.schemas import READING_COLUMNS, READING_SCHEMA
 from meterflow.sources.tables import table_exists
@@ -49,5 +48,5 @@ def ingest_messages(spark: SparkSession, landing_table: str, state_table: str, c
     )
     query.awaitTermination()
     if not table_exists(spark, state_table):  # nothing has arrived yet
-        write_state(spark, state_table, upsert_latest(spark.createDataFrame([], READING_SCHEMA)))
+        write_state(spark, state_table, spark.createDataFrame([], READING_SCHEMA))
     spark.catalog.refreshTable(state_table)

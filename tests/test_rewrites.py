@@ -13,6 +13,7 @@ from meterflow.functions.time import day_interval, instant
 from meterflow.operators.enrich import enrich
 from meterflow.operators.rollups import rollup_daily
 from meterflow.operators.upsert import public_state, upsert_latest
+from meterflow.plans import common
 from meterflow.plans.common import merge_into_state, read_state, store_state
 from meterflow.plans.state_jobs import compact_table, quarantine_bad_readings
 from meterflow.schemas import MULTIPLIER_SCHEMA, READING_SCHEMA
@@ -40,6 +41,22 @@ def test_a_stopped_merge_loses_nothing(spark, small, monkeypatch):
     assert rows_of(read_state(spark, table)) == rows_of(public_state(upsert_latest(readings)))
 
 
+@pytest.mark.parametrize("rows_per_part", [8_000_000, 500])
+def test_storing_and_merging_shuffle_every_row_once(spark, small, monkeypatch, rows_per_part):
+    plans = []
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return tables.replace_partitions(df, *args, **kwargs)
+
+    monkeypatch.setattr(common, "replace_partitions", noted)
+    inputs = InputFolder(small)
+    table = store_state(spark, tables.new_workspace(spark, "test_once"), inputs.feed(spark, 1), rows_per_part=rows_per_part)
+    merge_into_state(spark, table, inputs.feed(spark, 2))
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    assert rows_of(read_state(spark, table)) == rows_of(public_state(upsert_latest(inputs.readings(spark, [1, 2]))))
+
+
 def test_small_values_add_up(spark):
     df = spark.createDataFrame([(0.004,), (0.004,), (None,)], "v double")
     assert df.agg(exact_sum("v")).first()[0] == 0.008
