@@ -16,10 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.readings import scale_by_constant, scale_by_multiplier
-from meterflow.functions.time import utc_date
+from meterflow.functions.time import utc_date, utc_hour
 from meterflow.schemas import ENRICHED_COLUMNS, STATE_COLUMNS
 
 
+#: Columns that follow from others of the same row, so that rows can be moved without them.
+DERIVED_COLUMNS = ["reading_hour", "reading_value_multiplier", "reading_value_3"]
+
+
+def with_derived(enriched: DataFrame) -> DataFrame:
+    """Enriched readings with their ``DERIVED_COLUMNS``."""
+    hours = enriched.withColumn("reading_hour", utc_hour("reading_timestamp"))
+    return scale_by_constant(scale_by_multiplier(hours))
+
+
 def usable_intervals(topology: DataFrame) -> DataFrame:
     """Intervals that can hold an instant: a non-NULL end after the start."""
     return topology.where(
@@ -66,7 +76,7 @@ def enrich(
     """
     if days is None:
         days = [r[0] for r in state.select("reading_date").distinct().collect()]
-    readings = state.select(*STATE_COLUMNS).withColumn("_day", F.unix_date("reading_date"))
+    readings = state.select(*STATE_COLUMNS).drop(*DERIVED_COLUMNS).withColumn("_day", F.unix_date("reading_date"))
     joined = readings.join(dimension_days(multipliers, topology, days), ["meter_id", "_day"], "left")
     instant = F.col("reading_timestamp")
     valid = F.filter("_periods", lambda p: (p["starting_timestamp"] <= instant) & (instant < p["ending_timestamp"]))
@@ -81,4 +91,4 @@ def enrich(
             }
         )
     )
-    return scale_by_constant(scale_by_multiplier(df)).select(*ENRICHED_COLUMNS)
+    return with_derived(df).select(*ENRICHED_COLUMNS)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import utc_date
-from meterflow.operators.enrich import usable_intervals
+from meterflow.operators.enrich import DERIVED_COLUMNS, usable_intervals, with_derived
 from meterflow.plans.common import (
     bounds_property,
     enriched_for,
@@ -59,8 +59,9 @@ def store_enriched(
     bounds = meter_bounds(spark, state_table)
     enriched = with_range(enriched_for(spark, state_table, multipliers, topology, parts), bounds)
     create_table(spark, table, enriched.schema, PART_COLUMNS, properties=bounds_property(bounds))
-    rows = clustered(enriched, "reading_date", ["meter_range", enriched_order(topology, topology)])
-    return replace_partitions(rows, table, parts=parts)
+    narrow = enriched.drop(*DERIVED_COLUMNS)
+    rows = clustered(narrow, "reading_date", ["meter_range", enriched_order(topology, topology)])
+    return replace_partitions(with_derived(rows), table, parts=parts)
 
 
 def refresh_all(

@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import MICROS_PER_DAY
+from meterflow.functions.time import MICROS_PER_DAY, utc_hour
 
 RANK_BITS = 6
 RANK_MAX = (1 << RANK_BITS) - 1
@@ -164,7 +164,7 @@ def enriched_order(meters: DataFrame, regions: DataFrame) -> Column:
     """
     return interleave(
         [
-            hour_rank("reading_hour"),
+            hour_rank(utc_hour("reading_timestamp")),
             time_of_day_rank("reading_timestamp"),
             rank_by_bounds(F.col("meter_id"), quantile_bounds(meters, "meter_id")),
             rank_by_bounds(F.col("region"), text_bounds(regions, "region")),
