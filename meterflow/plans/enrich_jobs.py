@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.readings import exact_sum
 from meterflow.functions.time import utc_date
-from meterflow.operators.enrich import enrich
+from meterflow.operators.enrich import DERIVED_COLUMNS, enrich, with_derived
 from meterflow.operators.multipliers import check_updates, missing_days
 from meterflow.operators.rollups import (
     region_daily_totals as region_totals,
@@ -480,5 +480,5 @@ def zorder_rewrite(spark: SparkSession, table: str, target_file_bytes: int = TAR
     if not files:
         return
     key = F.col("meter_range") * F.lit(1 << 4 * RANK_BITS) + enriched_order(current, current)
-    rewritten = clustered_files(spark.table(table), "reading_date", [key], files)
-    replace_partitions(rewritten, table)
+    rewritten = clustered_files(current.drop(*DERIVED_COLUMNS), "reading_date", [key], files)
+    replace_partitions(with_derived(rewritten), table)
