@@ -75,12 +75,7 @@ def _cells(change: Callable[[str], Column] = F.col) -> dict[str, Column]:
     }
 
 
-def _every_change() -> Column:
-    """All changes that a row of ``changes_of`` stands for, as an array of order keys."""
-    return F.concat(F.array(F.struct(*ORDER_FIELDS)), F.coalesce("others", F.array().cast(T.ArrayType(CELL_TYPE))))
-
-
-def _state_columns(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def state_from(merged: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """State rows from their keys, cells and latest arrival."""
     public = merged.select(
         *keys,
@@ -106,17 +101,18 @@ def upsert_latest(changes: DataFrame, keys: Sequence[str] = READING_KEY) -> Data
     """
     rows = changes.where(keyable(changes))
     if "others" in changes.columns:
-        rows = rows.select(*keys, F.inline(_every_change()))
+        every = F.concat(F.array(F.struct(*ORDER_FIELDS)), F.coalesce("others", F.array().cast(T.ArrayType(CELL_TYPE))))
+        rows = rows.select(*keys, F.inline(every))
     order = F.struct(*ORDER_FIELDS)
     merged = rows.groupBy(*keys).agg(
         *[F.max(F.when(applies, order)).alias(name) for name, applies in _cells().items()],
         F.max("arrival_timestamp").alias("arrival_timestamp"),
     )
-    return _state_columns(merged, keys)
+    return state_from(merged, keys)
 
 
-def changes_of(state: DataFrame, *keep: str) -> DataFrame:
-    """Stored state rows as the changes they consist of, one narrow row for each, with the columns ``keep``.
+def changes_of(state: DataFrame) -> DataFrame:
+    """Stored state rows as the changes they consist of, one narrow row for each.
 
     The last change stands in the columns of a raw reading, the rest in ``others``. An arrival that
     supplied no cell counts as a change without type and value. Merging these changes gives the same row again.
@@ -125,19 +121,8 @@ def changes_of(state: DataFrame, *keep: str) -> DataFrame:
     arrival = F.struct("arrival_timestamp", F.lit(None), F.lit(None)).cast(CELL_TYPE)
     last = F.array_max(F.array(*CELL_COLUMNS, arrival))
     others = F.array_except(F.array(*CELL_COLUMNS), F.array(last, nothing))
-    packed = state.select(*READING_KEY, *keep, last.alias("last"), F.when(F.size(others) > 0, others).alias("others"))
-    return packed.select(*READING_KEY, *keep, "last.*", "others")
-
-
-def state_from(changes: DataFrame, *keep: str) -> DataFrame:
-    """The state rows that ``changes_of`` was given, each from its own row."""
-    every = _every_change()
-
-    def highest(cell: str) -> Column:
-        return F.array_max(F.filter(every, lambda change: _cells(change.getField)[cell])).alias(cell)
-
-    keys = [*READING_KEY, *keep]
-    return _state_columns(changes.select(*keys, "arrival_timestamp", *map(highest, CELL_COLUMNS)), keys)
+    packed = state.select(*READING_KEY, last.alias("last"), F.when(F.size(others) > 0, others).alias("others"))
+    return packed.select(*READING_KEY, "last.*", "others")
 
 
 def merge_changes(state: DataFrame, *changes: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.readings import channel_view as channel_columns
 from meterflow.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from meterflow.operators.upsert import (
+    CELL_COLUMNS,
     ORDER_FIELDS,
-    changes_of,
     public_state,
     split_keyable,
     state_from,
@@ -370,9 +370,10 @@ def compact_table(
     current = spark.table(table)
     in_day = F.pmod(F.unix_micros(cluster_by[0]), F.lit(MICROS_PER_DAY))
     place = F.col("meter_range") * F.lit(MICROS_PER_DAY) + in_day
-    narrow = changes_of(current, *PART_COLUMNS)
+    keys = [*PART_COLUMNS, *READING_KEY]
+    narrow = current.select(*keys, *CELL_COLUMNS, "arrival_timestamp")  # all other columns follow from these
     rewritten = clustered_files(narrow, "reading_date", [place, *cluster_by], files)
-    replace_partitions(state_from(rewritten, *PART_COLUMNS), table, compression="zstd")
+    replace_partitions(state_from(rewritten, keys), table, compression="zstd")
     return files
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from meterflow.operators.enrich import enrich
 from meterflow.operators.rollups import rollup_daily, rollup_hourly, rollup_region
-from meterflow.operators.upsert import changes_of, merge_changes, public_state, state_from, upsert_latest
+from meterflow.operators.upsert import changes_of, merge_changes, public_state, upsert_latest
 from meterflow.schemas import MULTIPLIER_SCHEMA, READING_SCHEMA
 from tests.helpers import d, rows_of, ts
 
@@ -126,7 +126,7 @@ def test_any_order_batching_and_replay_gives_the_same_state(spark, readings, see
 
 def test_a_state_row_is_restored_from_its_changes(readings):
     state = upsert_latest(readings)
-    assert rows_of(state_from(changes_of(state)).select(state.columns)) == rows_of(state)
+    assert rows_of(upsert_latest(changes_of(state))) == rows_of(state)
 
 
 def test_no_python_evaluation_or_nested_loop_in_enrichment(readings, dims):
