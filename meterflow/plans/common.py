@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.readings import SUM_DECIMAL
@@ -42,6 +42,8 @@ REGION_CLUSTER = ["reading_timestamp", "region"]
 #: Rows a day that one range of meters should hold: a few files' worth.
 ROWS_PER_PART = 8_000_000
 _BOUNDS = "meterflow.meter_bounds"
+#: Days of meters are told apart by this many hashes at most, so what is broadcast stays small however many change.
+DAY_HASHES = 1 << 22
 
 
 def choose_bounds(readings: DataFrame, rows_per_part: int = ROWS_PER_PART) -> list[int]:
@@ -77,6 +79,21 @@ def parts_of(rows: DataFrame, bounds: Sequence[int]) -> list[Part]:
     return sorted((r[0], r[1]) for r in found.select(*PART_COLUMNS).distinct().collect())
 
 
+def _day_hash() -> Column:
+    return F.pmod(F.xxhash64("meter_id", "reading_date"), F.lit(DAY_HASHES)).cast("int").alias("_day_hash")
+
+
+def split_by_days(rows: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` on the given ``meter_id`` and ``reading_date`` values, and all others, without shuffling rows.
+
+    Days are compared by hash: the first part holds all rows of ``days`` and, whole, a few days more.
+    """
+    hashes = F.broadcast(days.select(_day_hash()).distinct())
+    hashed = rows.select("*", _day_hash())
+    on, off = (hashed.join(hashes, "_day_hash", how).drop("_day_hash") for how in ("left_semi", "left_anti"))
+    return on, off
+
+
 def write_parts(
     spark: SparkSession,
     table: str,
@@ -167,8 +184,9 @@ def enriched_for(
     multipliers: DataFrame,
     topology: DataFrame,
     parts: list[Part] | None = None,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
-    """Enriched rows of a stored state, for the given parts or all of them."""
+    """Enriched rows of a stored state, for the given parts or all of them; see ``split_by_days`` for ``changed``."""
     state = spark.table(state_table)
     days = partition_dates(spark, state_table)
     if parts is not None:
@@ -177,6 +195,8 @@ def enriched_for(
         place = place_among(F.col("meter_id"), meter_bounds(spark, state_table))
         own = place.isin(sorted({n for _, n in parts}))
         multipliers, topology = multipliers.where(own), topology.where(own)
+    if changed is not None:
+        state, _ = split_by_days(state, changed)
     return enrich(public_state(state), multipliers, topology, days)
 
 

@@ -347,7 +347,7 @@ def refresh_rollups_for_dates(spark: SparkSession, folder: str) -> DataFrame:
     parts = parts_of(changed, meter_bounds(spark, state))
     if parts:
         topo = spark.table(topo_table).select(*TOPOLOGY_COLUMNS)
-        refresh_parts(spark, ws, tables, spark.table(mult_table), topo, parts)
+        refresh_parts(spark, ws, tables, spark.table(mult_table), topo, parts, changed)
     return spark.table(tables.region).select(*REGION_COLUMNS)
 
 

@@ -23,6 +23,7 @@ from meterflow.plans.common import (
     bounds_property,
     enriched_for,
     meter_bounds,
+    split_by_days,
     store_rollups,
     store_state,
     with_range,
@@ -31,7 +32,7 @@ from meterflow.plans.dimensions import sync_snapshots
 from meterflow.schemas import TOPOLOGY_COLUMNS
 from meterflow.sources.inputs import InputFolder
 from meterflow.sources.layout import clustered, enriched_order
-from meterflow.sources.tables import PART_COLUMNS, Part, Workspace, create_table, replace_partitions
+from meterflow.sources.tables import PART_COLUMNS, Part, Workspace, create_table, part_filter, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -51,16 +52,23 @@ def store_enriched(
     multipliers: DataFrame,
     topology: DataFrame,
     parts: list[Part] | None = None,
+    changed: DataFrame | None = None,
 ) -> list[date]:
     """(Re)write the enriched table for the given parts, or all of them.
 
     Rows are clustered on hour, instant, meter and region together, so a filter on any of them skips files.
+    If only the dimensions of some days have ``changed`` (``meter_id``, ``reading_date``) since the parts were
+    stored, their other rows are carried over as they lie, without being joined or shuffled again.
     """
     bounds = meter_bounds(spark, state_table)
-    enriched = with_range(enriched_for(spark, state_table, multipliers, topology, parts), bounds)
+    enriched = with_range(enriched_for(spark, state_table, multipliers, topology, parts, changed), bounds)
     create_table(spark, table, enriched.schema, PART_COLUMNS, properties=bounds_property(bounds))
     narrow = enriched.drop(*DERIVED_COLUMNS)
-    rows = clustered(narrow, "reading_date", ["meter_range", enriched_order(topology, topology)])
+    order = enriched_order(topology, topology)
+    rows = clustered(narrow, "reading_date", ["meter_range", order])
+    if parts is not None and changed is not None:
+        _, kept = split_by_days(spark.table(table).where(part_filter(parts)).select(*narrow.columns), changed)
+        rows = rows.unionByName(kept).withColumn("_order", order).sortWithinPartitions(*PART_COLUMNS, "_order").drop("_order")
     return replace_partitions(with_derived(rows), table, parts=parts)
 
 
@@ -102,11 +110,13 @@ def refresh_parts(
     multipliers: DataFrame,
     topology: DataFrame,
     parts: list[Part] | None,
+    changed: DataFrame | None = None,
 ) -> list[date]:
     """Bring the enriched table and the three rollups up to date with ``parts`` of the state (None: all).
 
-    Parts without state rows are dropped from every table.
+    Parts without state rows are dropped from every table. ``changed`` may name the days of meters whose
+    dimensions changed, if the state itself did not; see ``store_enriched``.
     """
-    written = store_enriched(spark, tables.enriched, tables.state, multipliers, topology, parts)
+    written = store_enriched(spark, tables.enriched, tables.state, multipliers, topology, parts, changed)
     store_rollups(spark, ws, tables.enriched, parts)
     return written

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from meterflow.operators.enrich import enrich
 from meterflow.operators.rollups import rollup_daily, rollup_hourly, rollup_region
 from meterflow.operators.upsert import public_state, upsert_latest
-from meterflow.plans.common import merge_into_state, meter_bounds, read_state, store_state
+from meterflow.plans.common import merge_into_state, meter_bounds, parts_of, read_state, store_state
 from meterflow.plans.pipeline import PipelineTables, refresh_parts
-from meterflow.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, MULTIPLIER_SCHEMA, READING_SCHEMA, REGION_COLUMNS
+from meterflow.schemas import DAILY_COLUMNS, ENRICHED_COLUMNS, HOURLY_COLUMNS, MULTIPLIER_SCHEMA, READING_SCHEMA, REGION_COLUMNS
 from meterflow.sources.tables import new_workspace
 from tests.helpers import d, rows_of, ts
 
@@ -113,3 +113,19 @@ def test_groups_that_vanish_or_lose_their_values(spark, flow):
     refresh_parts(spark, ws, tables, fewer, changed, parts)
     _check(spark, tables, readings, fewer, changed)
     assert spark.table(tables.region).where(F.col("region") == "R9").count() > 0
+
+
+def test_changed_dimensions_leave_rows_of_other_days_as_they_lie(spark, flow):
+    ws, readings, tables, factors, regions = flow
+    changed = spark.createDataFrame([(17, d("2024-03-04"))], "meter_id long, reading_date date")
+
+    def with_factors(new):
+        other = F.coalesce(*(F.when(F.col("meter_id") == m, f) for m, f in new.items()), "voltage_multiplier")
+        return factors.withColumn("voltage_multiplier", other)
+
+    # a made-up factor for meter 18, which isn't named as changed, would show if its rows were worked out again
+    parts = parts_of(changed, meter_bounds(spark, tables.state))
+    refresh_parts(spark, ws, tables, with_factors({17: 9, 18: 77}), regions, parts, changed)
+    _check(spark, tables, readings, with_factors({17: 9}), regions)
+    full = enrich(public_state(upsert_latest(readings)), with_factors({17: 9}), regions)
+    assert rows_of(spark.table(tables.enriched).select(*ENRICHED_COLUMNS)) == rows_of(full)
