@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tokens import spaced_words, worker_encoder
+from .tokens import by_size, spaced_words, worker_encoder
 
 #: Bits between two entries of a plane's rank directory.
 STEP = 512
@@ -41,9 +41,12 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for level in range(bits - 1, -1, -1):
-            ones = (tokens >> level & 1).astype(bool)
+            if level == 7:
+                tokens = tokens.astype(np.uint8)  # higher bits are stored by now
+            ones = (tokens & tokens.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            if level:
+                tokens = np.concatenate([tokens.take(np.flatnonzero(~ones)), tokens.take(np.flatnonzero(ones))])
         return cls(length=len(tokens), planes=planes)
 
     def to_bytes(self) -> bytes:
@@ -59,8 +62,10 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
-        values = np.zeros(self.length, np.uint32 if len(self.planes) > 16 else np.uint16)
+        values = np.zeros(self.length, np.uint8)
         for level, plane in enumerate(reversed(self.planes)):
+            if level in (8, 16):
+                values = values.astype(np.uint16 if level == 8 else np.uint32)
             ones = np.unpackbits(plane, count=self.length).astype(bool)
             n_zero = self.length - int(np.count_nonzero(ones))
             above = np.empty_like(values)
@@ -175,8 +180,7 @@ def write_token_shards(
             )
 
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in by_size(whole):
                 encoded = encoder.encode(batch.column("text").to_pylist(), end_id)
                 for doc, tokens in zip(batch.column("id").to_pylist(), encoded, strict=True):
                     ids.append(doc)

@@ -6,13 +6,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from meterflow.llm.common import tokenizer_json
 from meterflow.llm.packing import pack_documents, piece_lengths
 from meterflow.llm.sharding import best_fit_decreasing, shard_documents
-from meterflow.llm.tokens import Encoder, spaced_words
+from meterflow.llm.tokens import Encoder, by_size, spaced_words
 from meterflow.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
 DOCS = "doc_id long, text string, size string"
@@ -62,6 +63,28 @@ def test_words_have_the_ids_of_running_text():
     assert {i: ids.tolist() for i, ids in enumerate(found)} == _encoded("byte_bpe_50k.json", rows, 0)
 
 
+def test_repeated_words_are_looked_up_once():
+    texts = [b"one two, one", b"", " two,\n\nà la\nà\u00a0 b".encode()]
+    words, places, bounds = spaced_words(texts)
+    assert len(set(words)) == len(words) < len(places) and bounds.tolist() == [0, 4, 4, len(places)]
+    assert [b"".join(words[i] for i in places[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)] == texts
+
+
+def test_white_space_and_letters_of_all_kinds_keep_their_ids():
+    rng = random.Random(4)
+    parts = ["a", "é", "Ω", "Жд", "ª", "ʰ", "'s", ",", "—", "7", " ", "\n", "\t", "\r\n", "\x1c", "\x00", "\x85", "\u00a0", "\u2003", "\u3000"]
+    rows = [(i, "".join(rng.choices(parts, k=10)), "") for i in range(5000)]
+    found = Encoder(tokenizer_json("byte_bpe_50k.json"), spaced_words).encode([t.encode() for _, t, _ in rows], 0)
+    assert {i: ids.tolist() for i, ids in enumerate(found)} == _encoded("byte_bpe_50k.json", rows, 0)
+
+
+def test_batches_are_cut_by_size():
+    texts = [None, b"a" * 5, b"b" * 30, b"", b"c" * 5, b"d" * 5]
+    parts = [p.column("text").to_pylist() for p in by_size(pa.record_batch({"text": texts}), size=10)]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert [p.num_rows for p in by_size(pa.record_batch({"text": pa.array([], pa.binary())}))] == [0]
+
+
 def test_cuts_fill_bins():
     for n in range(1, 5000):
         lengths = piece_lengths(n, 2048, 16)
