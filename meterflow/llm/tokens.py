@@ -25,9 +25,8 @@ REMEMBERED = 1_000_000
 #: Bytes of text to encode at once: enough that most words come up more than once.
 BATCH_BYTES = 8 << 20
 
-#: Distinct or repeated words, the place in them of every word of the texts in turn (None: as they are), and
-#: how many words lie before each text and in all.
-Words = tuple[list[bytes], np.ndarray | None, np.ndarray]
+#: Words, the place in them of every word of the texts in turn, and how many of those lie before each text and in all.
+Words = tuple[list[bytes], np.ndarray, np.ndarray]
 
 _WHITE, _SIGNS = b"\t\n\v\f\r ", rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 #: What a byte must be followed by to end a word (1: white space, 2: a sign, 4: anything else in ASCII), and what it is itself.
@@ -46,10 +45,30 @@ _UNPRINTED = [*range(33), *range(127, 161), 173]
 _BYTE_SIGNS[_UNPRINTED] = range(256, 256 + len(_UNPRINTED))
 
 
+def _distinct(data: bytes, first: np.ndarray, lengths: list[int]) -> Words:
+    """The words of joined texts that start where ``first`` is true and at every text."""
+    bounds = np.r_[0, np.cumsum(lengths, dtype=np.int64)]
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    at = np.flatnonzero(first)
+    offsets = pa.py_buffer(np.r_[at, len(data)])
+    found = pa.Array.from_buffers(pa.large_binary(), len(at), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+    words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return words, found.indices.to_numpy(), np.searchsorted(at, bounds)
+
+
+def _joined(texts: list[bytes], kinds: int) -> tuple[bytes, np.ndarray]:
+    """The texts as one and where words of it may start, by the given kinds of ends."""
+    data = b"".join(texts)
+    ends, starts = (np.frombuffer(data.translate(table), np.uint8) for table in (_ENDS, _STARTS))
+    first = np.zeros(len(data), bool)
+    first[1:] = ends[:-1] & starts[1:] & kinds
+    return data, first
+
+
 def bare_words(texts: list[bytes]) -> Words:
     """Words for a tokenizer that drops white space."""
-    split = [text.split() for text in texts]
-    return [w for words in split for w in words], None, np.r_[0, np.cumsum([len(words) for words in split], dtype=np.int64)]
+    words, places, bounds = _distinct(*_joined(texts, 1), [len(text) for text in texts])
+    return [word.strip() for word in words], places, bounds
 
 
 def spaced_words(texts: list[bytes]) -> Words:
@@ -58,22 +77,12 @@ def spaced_words(texts: list[bytes]) -> Words:
     A word also ends between an ASCII letter and an ASCII sign, and a single line break
     or tab is a word of its own: no token spans these places.
     """
-    data = b"".join(texts)
-    bounds = np.r_[0, np.cumsum([len(text) for text in texts], dtype=np.int64)]
-    if not data:
-        return [], None, np.zeros_like(bounds)
-    codes, ends, starts = (np.frombuffer(b, np.uint8) for b in (data, data.translate(_ENDS), data.translate(_STARTS)))
-    first = np.r_[False, (ends[:-1] & starts[1:]) != 0]
-    at = np.flatnonzero(first)
+    data, first = _joined(texts, 7)
+    at, codes = np.flatnonzero(first), np.frombuffer(data, np.uint8)
     # longer white space and such beyond ASCII stays with what follows it, as do some other signs
     before, last = codes[at - 2], codes[at - 1]
     first[at[np.where(last > 127, _WIDE_WHITE[before], _BREAKS[last] & _MAY_BE_WHITE[before])]] = False
-    first[bounds[:-1][np.diff(bounds) > 0]] = True
-    at = np.flatnonzero(first)
-    offsets = pa.py_buffer(np.r_[at, len(data)])
-    found = pa.Array.from_buffers(pa.large_binary(), len(at), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
-    words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return words, found.indices.to_numpy(), np.searchsorted(at, bounds)
+    return _distinct(data, first, [len(text) for text in texts])
 
 
 class _Slots(dict):
@@ -150,7 +159,7 @@ class Encoder:
             return [end] * len(texts)
         slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
         self._learn()
-        found = self._ids.take(pa.array(slots if places is None else slots[places]))
+        found = self._ids.take(pa.array(slots[places]))
         _, offsets, data = found.buffers()
         ids = np.frombuffer(data, np.uint32)
         cuts = (np.frombuffer(offsets, np.int64)[bounds] // 4).tolist()
